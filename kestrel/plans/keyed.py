@@ -338,3 +338,8 @@ SELECT sensor_id,
        max(issued_at) AS updated_at
 FROM c GROUP BY sensor_id
 """
+
+LATEST_TEMPERATURE_HASH_SQL = VALID_READINGS_SQL + """
+SELECT 'sensor_temp' AS hash, id AS field, CAST(arg_max(temperature, seq) AS VARCHAR) AS value
+FROM readings GROUP BY id
+"""

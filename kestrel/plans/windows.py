@@ -13,13 +13,17 @@ from kestrel.operators.watermarks import (
     periodic_watermark,
     punctuated_watermark,
 )
+from kestrel.operators.ordered import Running, running_aggregates
+from kestrel.operators.sizing import bounded_broadcast
 from kestrel.plans.inputs import TRIMMED_READINGS_SQL, VALID_READINGS_SQL, readings
+from kestrel.sources.tables import read_table
+from kestrel.sources.topic import topic_readings, topic_records
 
-MIN_MAX_COUNT = (
-    F.max("timestamp").alias("max_timestamp"),
-    F.min("temperature").alias("min_temperature"),
-    F.count(F.lit(1)).alias("readings"),
-)
+def min_max_count() -> tuple:
+    """max_timestamp, min_temperature and readings (row count) aggregates."""
+    return (F.max("timestamp").alias("max_timestamp"),
+            F.min("temperature").alias("min_temperature"),
+            F.count(F.lit(1)).alias("readings"))
 
 
 def tumbling_windows_with_late_output(readings_df: DataFrame, size: int = 5, delay: int = 20,
@@ -32,7 +36,7 @@ def tumbling_windows_with_late_output(readings_df: DataFrame, size: int = 5, del
     """
     marked = W.classify_lateness(
         W.assign_windows(bounded_watermark(readings_df, delay), size), lateness)
-    windows = W.window_aggregate(marked, ["id"], MIN_MAX_COUNT).select(
+    windows = W.window_aggregate(marked, ["id"], min_max_count()).select(
         "id", "window_start", "window_end", "max_timestamp", "min_temperature", "readings")
     late = marked.where(F.col("class") == DROPPED).select(
         "seq", "id", "timestamp", "temperature", "window_start", "watermark")
@@ -80,7 +84,7 @@ def row_watermark_annotate(spark: SparkSession, base_dir: str, delay: int = 20)
 
 def _kept_window_min(marked: DataFrame, with_end: bool = False) -> DataFrame:
     kept = marked.where(F.col("watermark").isNull() | (F.col("watermark") < F.col("window_end")))
-    out = kept.groupBy("id", "window_start", "window_end").agg(*MIN_MAX_COUNT)
+    out = kept.groupBy("id", "window_start", "window_end").agg(*min_max_count())
     cols = ["id", "window_start"] + (["window_end"] if with_end else []) + \
         ["max_timestamp", "min_temperature", "readings"]
     return out.select(*cols)
@@ -135,6 +139,53 @@ def chained_windows(spark: SparkSession, base_dir: str, size: int = 15, slide: i
         F.count(F.lit(1)).alias("windows"))
 
 
+def site_hourly_window_stats(spark: SparkSession, base_dir: str, size: int = 3600,
+                             max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Hourly statistics per site: readings, distinct sensors and temperature range and mean.
+
+    The registry is joined on the exact id; ids missing from it (or with no
+    site) form the null-site group. The registry is broadcast only when its
+    size is proven small; otherwise the join shuffles and AQE splits hot ids.
+    """
+    r = readings(spark, base_dir)
+    sensors = read_table(spark, base_dir, "sensors", ["sensor_id", "site"]).withColumnRenamed("sensor_id", "id")
+    with_site = r.join(bounded_broadcast(sensors, max_broadcast_rows), "id", "left")
+    w = W.assign_windows(with_site, size)
+    return w.groupBy("site", "window_start").agg(
+        F.count(F.lit(1)).alias("readings"), F.countDistinct("id").alias("sensors"),
+        F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature"),
+        F.avg("temperature").alias("mean_temperature"))
+
+
+def min_watermark_merged_inputs(spark: SparkSession, base_dir: str, size: int = 5,
+                                delay: int = 20) -> DataFrame:
+    """Windowed minimum over the merged line and topic feeds under the slower feed's watermark.
+
+    Both feeds are put in one arrival order (arrival time, topic before lines
+    on ties, then each feed's own order). Each feed's watermark is a prefix
+    maximum over its own earlier rows; a row sees the smaller of the two, or
+    none while either feed has none yet.
+    """
+    lines = readings(spark, base_dir, keep=("seq", "arrival_ts")).select(
+        "id", F.col("timestamp").alias("t"), "temperature", F.col("arrival_ts").alias("_arr"),
+        F.lit(1).alias("_src"), F.col("seq").alias("_o1"), F.lit(0).cast("bigint").alias("_o2"))
+    topic = topic_readings(topic_records(read_table(spark, base_dir, "sensor_topic"))).select(
+        "id", F.col("seconds").alias("t"), "temperature", F.col("broker_time").alias("_arr"),
+        F.lit(0).alias("_src"), F.col("partition").cast("bigint").alias("_o1"), F.col("offset").alias("_o2"))
+    merged = lines.unionByName(topic)
+    late = F.col("t") - F.lit(delay)
+    wm = running_aggregates(merged, [], ["_arr", "_src", "_o1", "_o2"], [
+        Running("_wm_lines", "max", F.when(F.col("_src") == 1, late)),
+        Running("_wm_topic", "max", F.when(F.col("_src") == 0, late)),
+    ], include_current=False)
+    merged_wm = F.when(F.col("_wm_lines").isNotNull() & F.col("_wm_topic").isNotNull(),
+                       F.least("_wm_lines", "_wm_topic"))
+    w = W.assign_windows(wm.withColumn("watermark", merged_wm), size, time_col="t")
+    kept = w.where(F.col("watermark").isNull() | (F.col("watermark") < F.col("window_end")))
+    return kept.groupBy("id", "window_start").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("temperature").alias("min_temperature"))
+
+
 def window_mean(spark: SparkSession, base_dir: str, size: int = 5) -> DataFrame:
     """Mean temperature per sensor and 5 s window (an incremental average aggregate)."""
     w = W.assign_windows(readings(spark, base_dir), size)
@@ -167,7 +218,7 @@ def window_all_unkeyed(spark: SparkSession, base_dir: str, size: int = 60) -> Da
 def processing_time_window_min(spark: SparkSession, base_dir: str, size: str = "5 seconds") -> DataFrame:
     """Per sensor and 5 s window of arrival (processing) time: max timestamp, min temperature."""
     r = readings(spark, base_dir, keep=("seq", "arrival_ts"))
-    g = r.groupBy("id", F.window("arrival_ts", size).alias("w")).agg(*MIN_MAX_COUNT)
+    g = r.groupBy("id", F.window("arrival_ts", size).alias("w")).agg(*min_max_count())
     return g.select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "max_timestamp", "min_temperature", "readings")
 
@@ -315,3 +366,45 @@ SELECT id, min(timestamp) AS session_start, max(timestamp) + 5 AS session_end, c
        min(temperature) AS min_temperature
 FROM numbered GROUP BY id, session_no
 """
+
+SITE_HOURLY_WINDOW_STATS_SQL = VALID_READINGS_SQL + """
+SELECT s.site, r.timestamp - (r.timestamp % 3600 + 3600) % 3600 AS window_start, count(*) AS readings,
+       count(DISTINCT r.id) AS sensors, min(r.temperature) AS min_temperature,
+       max(r.temperature) AS max_temperature, avg(r.temperature) AS mean_temperature
+FROM readings r LEFT JOIN sensors s ON s.sensor_id = r.id
+GROUP BY 1, 2
+"""
+
+MIN_WATERMARK_MERGED_INPUTS_SQL = VALID_READINGS_SQL + """, topic AS (
+    SELECT DISTINCT ON (partition, "offset") partition, "offset", timestamp AS broker_time, value
+    FROM sensor_topic WHERE topic = 'sensor'
+), tparts AS (
+    -- Invalid UTF-8 bytes decode to U+FFFD each (DuckDB marks them with '?').
+    SELECT partition, "offset", broker_time,
+           string_split(replace(decode(value, 'replace'), '?', '�'), ',') AS f
+    FROM topic WHERE value IS NOT NULL
+), treadings AS (
+    SELECT partition, "offset", broker_time, f[1] AS id,
+           CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS ms,
+           regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t3
+    FROM tparts
+), merged AS (
+    SELECT id, timestamp AS t, temperature, arrival_ts AS arr, 1 AS src, seq AS o1, 0 AS o2 FROM readings
+    UNION ALL
+    SELECT id, CAST(floor(ms / 1000) AS BIGINT), TRY_CAST(t3 AS DOUBLE), broker_time, 0, partition, "offset"
+    FROM treadings
+    WHERE ms IS NOT NULL AND regexp_full_match(t3, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+      AND isfinite(TRY_CAST(t3 AS DOUBLE))
+), wm AS (
+    SELECT *,
+        max(CASE WHEN src = 1 THEN t - 20 END) OVER w AS wm_lines,
+        max(CASE WHEN src = 0 THEN t - 20 END) OVER w AS wm_topic,
+        t - (t % 5 + 5) % 5 AS window_start
+    FROM merged
+    WINDOW w AS (ORDER BY arr, src, o1, o2 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT id, window_start, count(*) AS readings, min(temperature) AS min_temperature
+FROM wm
+WHERE wm_lines IS NULL OR wm_topic IS NULL OR least(wm_lines, wm_topic) < window_start + 5
+GROUP BY 1, 2
+"""

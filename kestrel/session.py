@@ -64,3 +64,37 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Operators that run Python inside tasks (``mapInPandas``,
+    ``applyInPandas``, stateful stream processors) reference functions of this
+    package by module name. When the workers cannot import it already (it
+    was not installed on the cluster or passed with ``--py-files``), a zip of
+    the package is written under the checkpoint root and added with
+    ``addPyFile``, which distributes it to every executor.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    marker = "spark.kestrel.shipped"
+    if sc.getLocalProperty(marker) == "1" or getattr(sc, "_kestrel_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = work_dir(spark, "pyfiles")
+    if "://" in target:
+        local_dir = tempfile.mkdtemp(prefix="kestrel-pyfiles-")
+    else:
+        local_dir = target
+    archive = os.path.join(local_dir, "kestrel.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    rel = os.path.relpath(full, os.path.dirname(package_dir))
+                    zf.write(full, rel)
+    sc.addPyFile(archive)
+    sc._kestrel_shipped = True
