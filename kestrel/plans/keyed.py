@@ -15,6 +15,7 @@ from kestrel.operators.ordered import neighbours
 from kestrel.operators.rolling import rolling_reduce as rolling_reduce_op
 from kestrel.operators.rolling import rolling_sum as rolling_sum_op
 from kestrel.operators.rolling import running_count
+from kestrel.operators.timers import rise_timer_alerts
 from kestrel.operators.state import (
     command_state_partials,
     command_state_view,
@@ -184,6 +185,16 @@ def latest_temperature_hash(spark: SparkSession, base_dir: str, hash_name: str =
                          double_to_jvm_text(F.col("t")).alias("value"))
 
 
+def rising_alert(spark: SparkSession, base_dir: str, delay: int = 10) -> DataFrame:
+    """Alert when a sensor's temperature keeps rising for 10 s of event time without a fall."""
+    return rise_timer_alerts(readings(spark, base_dir), delay, cancel_on_fall=True)
+
+
+def rising_alert_as_written(spark: SparkSession, base_dir: str, delay: int = 10) -> DataFrame:
+    """The rise alert whose timer, once armed, nothing cancels (the original job's behaviour)."""
+    return rise_timer_alerts(readings(spark, base_dir), delay, cancel_on_fall=False)
+
+
 def rule_versions_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current-rules table: alert-rule versions merged keeping each rule's newest version."""
     return upsert_latest(None, read_table(spark, base_dir, "alert_rules"), "rule_id", "version")
@@ -343,3 +354,32 @@ LATEST_TEMPERATURE_HASH_SQL = VALID_READINGS_SQL + """
 SELECT 'sensor_temp' AS hash, id AS field, CAST(arg_max(temperature, seq) AS VARCHAR) AS value
 FROM readings GROUP BY id
 """
+
+_RISE_WALK = VALID_READINGS_SQL + """, r AS (
+    SELECT id, timestamp, temperature,
+           row_number() OVER (PARTITION BY id ORDER BY timestamp, seq) AS rn FROM readings
+), walk AS (
+    SELECT id, 0 AS rn, CAST(0.0 AS DOUBLE) AS last, CAST(NULL AS BIGINT) AS timer, CAST(NULL AS BIGINT) AS alert
+    FROM (SELECT DISTINCT id FROM r)
+    UNION ALL
+    SELECT w.id, x.rn, x.temperature,
+           CASE WHEN x.temperature > w.last
+                     AND (w.timer IS NULL OR w.timer <= x.timestamp) THEN x.timestamp + 10
+                WHEN w.timer IS NOT NULL AND w.timer <= x.timestamp THEN NULL
+                CANCEL_ON_FALL
+                ELSE w.timer END,
+           CASE WHEN w.timer IS NOT NULL AND w.timer <= x.timestamp THEN w.timer END
+    FROM walk w JOIN r x ON x.id = w.id AND x.rn = w.rn + 1
+), finals AS (
+    SELECT id, timer FROM walk QUALIFY row_number() OVER (PARTITION BY id ORDER BY rn DESC) = 1
+)
+SELECT id, alert AS alert_time FROM walk WHERE alert IS NOT NULL
+UNION ALL
+SELECT id, timer FROM finals WHERE timer IS NOT NULL AND timer <= (SELECT max(timestamp) FROM readings)
+"""
+
+RISING_ALERT_SQL = _RISE_WALK.replace("WITH _split AS", "WITH RECURSIVE _split AS").replace(
+    "CANCEL_ON_FALL", "WHEN x.temperature < w.last THEN NULL")
+
+RISING_ALERT_AS_WRITTEN_SQL = _RISE_WALK.replace("WITH _split AS", "WITH RECURSIVE _split AS").replace(
+    "CANCEL_ON_FALL", "")

@@ -52,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-work-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
