@@ -66,11 +66,16 @@ def _chain_members(nodes: DataFrame, starts: DataFrame, key: str) -> DataFrame:
 
 def rise_timer_alerts(readings: DataFrame, delay: int = 10, cancel_on_fall: bool = True,
                       key: str = "id", time_col: str = "timestamp", value_col: str = "temperature",
-                      seq_col: str = "seq", initial: float = 0.0) -> DataFrame:
-    """Alerts (key, alert_time) of the rising-value timer described in the module docstring."""
+                      seq_col: str = "seq", initial: float = 0.0,
+                      end_time: int | None = None) -> DataFrame:
+    """Alerts (key, alert_time) of the rising-value timer described in the module docstring.
+
+    ``end_time`` is the highest time of the whole input, when ``readings``
+    holds only some keys of it; by default it is the highest time in ``readings``.
+    """
     checkpoint_root(readings.sparkSession)
     base = readings.select(key, time_col, seq_col, value_col)
-    tmax = base.agg(F.max(time_col)).first()[0]
+    tmax = end_time if end_time is not None else base.agg(F.max(time_col)).first()[0]
     if tmax is None:
         return base.sparkSession.createDataFrame([], f"{key} string, alert_time bigint")
 

@@ -115,7 +115,7 @@ def sensor_stats_sql(view: str) -> str:
             f"max(temperature) AS max_temperature FROM {view} GROUP BY id")
 
 
-def stream_table_sql_view(spark: SparkSession, base_dir: str) -> DataFrame:
+def sensor_stats_by_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-sensor count and temperature range by SQL over the registered readings view."""
     return spark.sql(sensor_stats_sql(register_readings_view(spark, base_dir)))
 
@@ -130,7 +130,7 @@ def union_reading_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines.unionByName(topic)
 
 
-def topic_sensor_source(spark: SparkSession, base_dir: str) -> DataFrame:
+def topic_sensor_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of topic 'sensor' with key and value as text, one per (partition, offset)."""
     return decoded_records(topic_records(read_table(spark, base_dir, "sensor_topic")))
 
@@ -187,7 +187,7 @@ TABLE_SELECT_FILTER_SQL = VALID_READINGS_SQL + """
 SELECT seq, id, temperature FROM readings WHERE id = 'sensor_1'
 """
 
-STREAM_TABLE_SQL_VIEW_SQL = VALID_READINGS_SQL + """
+SENSOR_STATS_BY_SQL_SQL = VALID_READINGS_SQL + """
 SELECT id, count(*) AS readings, min(temperature) AS min_temperature, max(temperature) AS max_temperature
 FROM readings GROUP BY id
 """

@@ -23,7 +23,7 @@ def batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return words.word_count(words.tokenize(word_lines(spark, base_dir)))
 
 
-def streaming_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """The running word count as a stream would emit it: one updated total per token."""
     return words.running_word_count(words.tokenize(word_lines(spark, base_dir))).select(
         "line_id", "pos", "word", "count")
@@ -52,7 +52,7 @@ TOKENIZE_LINES_SQL = _TOKENS + "SELECT line_id, pos, token FROM tokens"
 
 BATCH_WORD_COUNT_SQL = _TOKENS + "SELECT token AS word, count(*) AS count FROM tokens GROUP BY token"
 
-STREAMING_WORD_COUNT_SQL = _TOKENS + """
+RUNNING_WORD_COUNT_SQL = _TOKENS + """
 SELECT line_id, pos, token AS word,
        count(*) OVER (PARTITION BY token ORDER BY line_id, pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
            AS count
