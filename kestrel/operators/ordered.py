@@ -36,9 +36,31 @@ _ORDER_KEY = "_order_key"
 _KINDS = ("max", "min", "sum", "count", "first", "last")
 
 
+# Session settings: a fixed bucket count, or the target input bytes per bucket.
+BUCKETS_CONF = "spark.kestrel.order.buckets"
+BUCKET_BYTES_CONF = "spark.kestrel.order.bucketBytes"
+DEFAULT_BUCKET_BYTES = 128 * 1024 * 1024
+
+
 def default_bucket_count(df: DataFrame) -> int:
-    """Buckets follow the shuffle width: one bucket per shuffle partition."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """How many order buckets a scan over ``df`` uses.
+
+    ``spark.kestrel.order.buckets`` fixes the count. Otherwise it follows
+    Catalyst's size estimate of ``df``: one bucket per
+    ``spark.kestrel.order.bucketBytes`` (128 MiB by default), at most four per
+    shuffle partition. Small inputs get one bucket and run as a plain window.
+    """
+    conf = df.sparkSession.conf
+    fixed = conf.get(BUCKETS_CONF, None)
+    if fixed:
+        return max(1, int(fixed))
+    target = int(conf.get(BUCKET_BYTES_CONF, str(DEFAULT_BUCKET_BYTES)))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        size = target
+    cap = 4 * max(1, int(conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(cap, math.ceil(size / max(1, target))))
 
 
 def _numeric_order_key(df: DataFrame, order_col: str) -> Column:
@@ -149,7 +171,10 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         raise ValueError("running_aggregates needs an order")
     if any(k in (ORDER_BUCKET,) for k in keys + order):
         raise ValueError("reserved column name")
-    bucketed = with_order_buckets(df, order[0], buckets)
+    n = buckets or default_bucket_count(df)
+    if n == 1:
+        return _running_single(df, keys, order, specs, include_current, reverse)
+    bucketed = with_order_buckets(df, order[0], n)
 
     sort_cols = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
     end = 0 if include_current else -1
@@ -186,6 +211,17 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return out
 
 
+def _running_single(df: DataFrame, keys: list[str], order: list[str], specs: Sequence[Running],
+                    include_current: bool, reverse: bool) -> DataFrame:
+    """The one-bucket case: an ordinary running window (input known to be small)."""
+    sort_cols = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
+    w = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy(*sort_cols)
+    w = w.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    cols = [_in_bucket(s.kind, s.expr).over(w) for s in specs]
+    cols = [F.coalesce(c, F.lit(0)) if s.kind == "count" else c for s, c in zip(specs, cols)]
+    return df.select(*[F.col(c) for c in df.columns], *[c.alias(s.name) for s, c in zip(specs, cols)])
+
+
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
                    name: str, buckets: int | None = None) -> DataFrame:
     """``name`` = ``value`` of the previous row of the same key (lag 1); null for the first.
@@ -217,7 +253,14 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
         raise ValueError("direction is 'previous' or 'next'")
     keys, order = list(keys), list(order)
     reverse = direction == "next"
-    bucketed = with_order_buckets(df, order[0], buckets)
+    n = buckets or default_bucket_count(df)
+    if n == 1:
+        sort_cols = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
+        w = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy(*sort_cols)
+        near = F.array(*[F.lag(value, j).over(w) for j in range(1, k + 1)])
+        return df.select(*[F.col(c) for c in df.columns],
+                         F.filter(near, lambda x: x.isNotNull()).alias(name))
+    bucketed = with_order_buckets(df, order[0], n)
     sort_cols = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
     w = Window.partitionBy(*keys, ORDER_BUCKET).orderBy(*sort_cols)
     staged = bucketed.withColumn("_nb_val", value).withColumn("_nb_rn", F.row_number().over(w))
