@@ -123,10 +123,11 @@ class TableReplayReader(DataSourceStreamReader):
         self.order = options.get("orderColumn", "seq")
         self.columns = columns
         self.parts = int(options.get("numPartitions", "4"))
-        lo = options.get("minOrder")
-        hi = options.get("maxOrder")
+        lo, hi = options.get("minOrder"), options.get("maxOrder")
         if lo is None or hi is None:
-            lo, hi = _order_range(self.path, self.order)
+            stored_lo, stored_hi = _order_range(self.path, self.order)
+            lo = stored_lo if lo is None else lo
+            hi = stored_hi if hi is None else hi
         self.lo = int(lo) if lo is not None else 0
         self.hi = int(hi) if hi is not None else -1
         batches = int(options.get("batches", "1"))

@@ -250,12 +250,18 @@ def _jump_step(threshold: float, initial: float):
 
 
 def jump_alert_stream(spark: SparkSession, base_dir: str, threshold: float = 10.0, initial: float = 0.0,
-                      batches: int = 8) -> DataFrame:
+                      batches: int = 8, paths: StreamPaths | None = None, until: int | None = None
+                      ) -> DataFrame:
     """Temperature-jump alerts over the reading stream, the last temperature per sensor kept in
-    checkpointed keyed state; equal to the batch alerts for any split into micro-batches."""
+    checkpointed keyed state; equal to the batch alerts for any split into micro-batches.
+
+    Passing the ``paths`` of an earlier run resumes it from its checkpoint; ``until``
+    limits the replay to the lines that have arrived so far.
+    """
     ship_package(spark)
-    paths = new_paths(spark, "jump-stream")
-    lines = replay_stream(spark, base_dir, "reading_lines", paths, "seq", ("seq", "line"), batches=batches)
+    paths = paths or new_paths(spark, "jump-stream")
+    lines = replay_stream(spark, base_dir, "reading_lines", paths, "seq", ("seq", "line"), batches=batches,
+                          until=until)
     alerts = _valid_readings(lines).groupBy("id").applyInPandasWithState(
         _jump_step(threshold, initial), "seq long, id string, previous double, temperature double",
         "last double", "append", GroupStateTimeout.NoTimeout)

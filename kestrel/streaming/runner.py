@@ -49,10 +49,12 @@ def new_paths(spark: SparkSession, name: str) -> StreamPaths:
 
 def replay_stream(spark: SparkSession, base_dir: str, table: str, paths: StreamPaths,
                   order: str = "seq", columns: tuple[str, ...] | None = None,
-                  batches: int = 8, partitions: int = 4, end_marker: dict | None = None) -> DataFrame:
+                  batches: int = 8, partitions: int = 4, end_marker: dict | None = None,
+                  until: int | None = None) -> DataFrame:
     """A stored table replayed as a stream in order of ``order``, ``batches`` ranges long.
 
-    ``end_marker`` (column values) is served once after the last stored row.
+    ``end_marker`` (column values) is served once after the last stored row;
+    ``until`` stops the replay at that order value (what has arrived so far).
     """
     register_replay_source(spark)
     reader = (spark.readStream.format(SOURCE_NAME)
@@ -63,6 +65,8 @@ def replay_stream(spark: SparkSession, base_dir: str, table: str, paths: StreamP
               .option("progressPath", _uri(paths.progress)))
     if columns:
         reader = reader.option("columns", ",".join(columns))
+    if until is not None:
+        reader = reader.option("maxOrder", str(until))
     if end_marker is not None:
         import json
 
