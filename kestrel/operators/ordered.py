@@ -56,7 +56,7 @@ def default_bucket_count(df: DataFrame) -> int:
         return max(1, int(fixed))
     target = int(conf.get(BUCKET_BYTES_CONF, str(DEFAULT_BUCKET_BYTES)))
     try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         size = target
     cap = 4 * max(1, int(conf.get("spark.sql.shuffle.partitions")))

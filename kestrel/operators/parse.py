@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.epoch import epoch_seconds_to_timestamp
-from kestrel.functions.numeric import decimal_text_to_double, long_text_to_long
+from kestrel.functions.numeric import DECIMAL_PATTERN, decimal_text_to_double, long_text_to_long
 from kestrel.functions.text import jvm_trim
 
 READING_COLUMNS = ("id", "timestamp", "temperature")
@@ -23,30 +23,68 @@ def reading_fields(line: Column, trim_fields: bool = False, time_unit: str = "s"
                    ) -> tuple[Column, Column, Column]:
     """(id, timestamp, temperature) columns of a raw line; all null when invalid.
 
-    ``time_unit`` only documents the unit of field 2 (``s`` or ``ms``); the
-    value is returned as written.
+    A single-expression form for ad-hoc use; jobs use :func:`with_reading`,
+    which stages the work so that every regular expression runs once per row.
+    ``time_unit`` only documents the unit of field 2 (``s`` or ``ms``).
     """
     parts = F.split(line, ",", 4)
-    f1, f2, f3 = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
+    f1, f2 = F.get(parts, 0), F.get(parts, 1)
     if trim_fields:
         f1, f2 = jvm_trim(f1), jvm_trim(f2)
     ts = long_text_to_long(f2)
-    temp = decimal_text_to_double(jvm_trim(f3))
+    temp = decimal_text_to_double(jvm_trim(F.get(parts, 2)))
     ok = ts.isNotNull() & temp.isNotNull()
     return F.when(ok, f1), F.when(ok, ts), F.when(ok, temp)
 
 
+def with_fields(df: DataFrame, text_col: str, trim_fields: bool = False,
+                names: tuple[str, str, str] = ("id", "timestamp", "temperature")) -> DataFrame:
+    """Add the three typed fields of ``text_col`` (``a,integer,decimal``); all null when invalid.
+
+    The split, the trims and each validation run once per row: every stage
+    refers to the previous stage's columns, and Catalyst does not merge
+    projections that would repeat expensive expressions.
+    """
+    staged = df.withColumn("_parts", F.split(F.col(text_col), ",", 4))
+    f1, f2 = F.get("_parts", 0), F.get("_parts", 1)
+    if trim_fields:
+        f1, f2 = jvm_trim(f1), jvm_trim(f2)
+    staged = staged.withColumns({"_f1": f1, "_f2": f2, "_f3": jvm_trim(F.get("_parts", 2))})
+    staged = staged.withColumns({"_ts": long_text_to_long(F.col("_f2")),
+                                 "_dec": F.when(F.col("_f3").rlike(DECIMAL_PATTERN), F.col("_f3").try_cast("double"))})
+    finite = F.col("_dec").isNotNull() & (F.abs(F.col("_dec")) != F.lit(float("inf")))
+    staged = staged.withColumn("_temp", F.when(finite, F.col("_dec")))
+    ok = F.col("_ts").isNotNull() & F.col("_temp").isNotNull()
+    rid, ts, temp = names
+    out = staged.withColumns({rid: F.when(ok, F.col("_f1")), ts: F.when(ok, F.col("_ts")),
+                              temp: F.when(ok, F.col("_temp"))})
+    return out.drop("_parts", "_f1", "_f2", "_f3", "_ts", "_dec", "_temp")
+
+
+def filter_parsed(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns computed by a parse, evaluated where the parse left them.
+
+    Catalyst pushes filters through projections by inlining the projected
+    expressions, which here would repeat every regular expression and move
+    the filter below any repartition that spreads the parse over the cluster.
+    A projection holding a nondeterministic column (the task's partition id)
+    is a boundary that filter pushdown does not cross; the filter refers to
+    it (it is never negative) so that column pruning keeps the boundary.
+    """
+    fenced = df.withColumn("_fence", F.spark_partition_id())
+    return fenced.where(condition & (F.col("_fence") >= 0)).drop("_fence")
+
+
 def with_reading(df: DataFrame, line_col: str = "line", trim_fields: bool = False) -> DataFrame:
     """Add id, timestamp and temperature columns parsed from ``line_col`` (null when bad)."""
-    rid, ts, temp = reading_fields(F.col(line_col), trim_fields)
-    return df.withColumns({"id": rid, "timestamp": ts, "temperature": temp})
+    return with_fields(df, line_col, trim_fields)
 
 
 def valid_readings(lines: DataFrame, line_col: str = "line", trim_fields: bool = False,
                    keep: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Typed readings of the valid lines only: ``keep`` columns plus id, timestamp, temperature."""
     parsed = with_reading(lines.select(*keep, line_col), line_col, trim_fields)
-    return parsed.where(F.col("timestamp").isNotNull()).select(*keep, *READING_COLUMNS)
+    return filter_parsed(parsed, F.col("timestamp").isNotNull()).select(*keep, *READING_COLUMNS)
 
 
 def parse_readings(lines: DataFrame, line_col: str = "line", trim_fields: bool = False,
@@ -68,7 +106,7 @@ def parse_readings(lines: DataFrame, line_col: str = "line", trim_fields: bool =
         "id", "timestamp", "temperature",
         F.when(ok, F.lit(None).cast("string")).otherwise(F.col(line_col)).alias("raw"))
     if on_error == "drop":
-        return out.where(F.col("status") == "ok")
+        return filter_parsed(out, F.col("status") == "ok")
     if on_error == "fail":
         return out.withColumn("status", F.when(
             F.col("status") == "bad",

@@ -17,6 +17,10 @@ Instead every rise ``r`` gets, from ordered scans that never gather a key:
 The timers actually armed are the chain ``first rise, next(first rise), ...``.
 It is found by pointer doubling: ``log2`` of the chain length rounds of
 equi-joins, each materialized with ``checkpoint()`` so lineage stays short.
+
+An input small enough for one order bucket (see
+:func:`kestrel.operators.ordered.default_bucket_count`) is instead replayed
+per key in one ``applyInPandas`` pass, which is exact and cheaper there.
 """
 
 from __future__ import annotations
@@ -24,8 +28,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.ordered import Running, running_aggregates
-from kestrel.session import checkpoint_root
+import numpy as np
+import pandas as pd
+
+from kestrel.operators.ordered import Running, default_bucket_count, running_aggregates
+from kestrel.session import checkpoint_root, ship_package
 
 
 def _as_of_first_at_or_after(points: DataFrame, queries: DataFrame, key: str,
@@ -45,25 +52,47 @@ def _as_of_first_at_or_after(points: DataFrame, queries: DataFrame, key: str,
 
 
 def _chain_members(nodes: DataFrame, starts: DataFrame, key: str) -> DataFrame:
-    """Nodes (key, node, nxt) reachable from ``starts`` (key, node) by following ``nxt``."""
-    jumps = [nodes.select(key, "node", F.col("nxt").alias("j")).where(F.col("j").isNotNull())
-             .checkpoint()]
-    while True:
-        last = jumps[-1]
-        a, b = last.alias("a"), last.alias("b")
-        doubled = a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a.j") == F.col("b.node"))) \
-            .select(F.col(f"a.{key}").alias(key), F.col("a.node").alias("node"), F.col("b.j").alias("j"))
-        doubled = doubled.checkpoint()
-        if doubled.isEmpty():
-            break
-        jumps.append(doubled)
+    """Nodes (key, node, nxt) reachable from ``starts`` (key, node) by following ``nxt``.
+
+    Round k holds ``J_k = nxt^(2^k)`` and the members ``M_k = {nxt^j(start) : j < 2^k}``;
+    the next round sets ``M_(k+1) = M_k + J_k(M_k)`` and ``J_(k+1) = J_k(J_k)``. It
+    stops once no node has a ``2^k``-th successor, after ``log2`` of the longest chain.
+    """
+    jump = nodes.select(key, "node", F.col("nxt").alias("j")).where(F.col("j").isNotNull()).checkpoint()
     members = starts.select(key, "node").checkpoint()
-    for j in reversed(jumps):
-        hop = members.join(j, [key, "node"]).select(key, F.col("j").alias("node"))
+    while not jump.isEmpty():
+        hop = members.join(jump, [key, "node"]).select(key, F.col("j").alias("node"))
         members = members.unionByName(hop).distinct().checkpoint()
+        a, b = jump.alias("a"), jump.alias("b")
+        jump = a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a.j") == F.col("b.node"))) \
+            .select(F.col(f"a.{key}").alias(key), F.col("a.node").alias("node"), F.col("b.j").alias("j")) \
+            .checkpoint()
     return members
 
 
+def _replay_alerts(delay: int, cancel_on_fall: bool, initial: float, end_time: int, key: str,
+                   time_col: str, value_col: str, seq_col: str):
+    """Per-key sequential replay (used when the whole input is small)."""
+
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values([time_col, seq_col], kind="mergesort")
+        last, timer, out = initial, None, []
+        for t, v in zip(pdf[time_col].to_numpy(), pdf[value_col].to_numpy(dtype=float)):
+            if timer is not None and timer <= t:
+                out.append(timer)
+                timer = None
+            if v > last and timer is None:
+                timer = int(t) + delay
+            elif cancel_on_fall and v < last:
+                timer = None
+            last = v
+        if timer is not None and timer <= end_time:
+            out.append(timer)
+        return pd.DataFrame({key: [pdf[key].iloc[0]] * len(out), "alert_time": np.array(out, dtype=np.int64)})
+
+    return replay
+
+
 def rise_timer_alerts(readings: DataFrame, delay: int = 10, cancel_on_fall: bool = True,
                       key: str = "id", time_col: str = "timestamp", value_col: str = "temperature",
                       seq_col: str = "seq", initial: float = 0.0,
@@ -79,6 +108,14 @@ def rise_timer_alerts(readings: DataFrame, delay: int = 10, cancel_on_fall: bool
     if tmax is None:
         return base.sparkSession.createDataFrame([], f"{key} string, alert_time bigint")
 
+    if default_bucket_count(base) == 1:
+        # Small input: one ordered bucket, so a per-key replay is bounded by the input.
+        ship_package(base.sparkSession)
+        key_type = base.schema[key].dataType.simpleString()
+        return base.groupBy(key).applyInPandas(
+            _replay_alerts(delay, cancel_on_fall, initial, int(tmax), key, time_col, value_col, seq_col),
+            f"{key} {key_type}, alert_time long")
+
     ordered = running_aggregates(base, [key], [time_col, seq_col], [
         Running("_before", "count", F.lit(1)),
         Running("_prev", "last", F.col(value_col)),

@@ -66,11 +66,13 @@ def topic_readings(records: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict`` a value must be valid UTF-8; otherwise invalid sequences
     are replaced before parsing.
     """
+    from kestrel.operators.parse import filter_parsed, with_fields
+
     text = strict_utf8_text("value") if strict else utf8_text("value")
-    rid, ms, temp = topic_reading_fields(text)
-    typed = records.select("partition", "offset", rid.alias("id"), ms.alias("epoch_ms"),
-                           temp.alias("temperature"), F.col("timestamp").alias("broker_time"))
-    typed = typed.where(F.col("epoch_ms").isNotNull())
+    decoded = records.select("partition", "offset", text.alias("_text"), F.col("timestamp").alias("broker_time"))
+    typed = with_fields(decoded, "_text", names=("id", "epoch_ms", "temperature"))
+    typed = filter_parsed(typed, F.col("epoch_ms").isNotNull()).select(
+        "partition", "offset", "id", "epoch_ms", "temperature", "broker_time")
     return typed.withColumns({
         "seconds": floor_div(F.col("epoch_ms"), 1000),
         "event_time": millis_to_timestamp(F.col("epoch_ms")),

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructField, StructType, LongType, StringType, Dou
 
 from kestrel.functions.epoch import epoch_seconds_to_timestamp, utc_date_text
 from kestrel.functions.text import space_tokens
-from kestrel.operators.parse import with_reading
+from kestrel.operators.parse import valid_readings, with_reading
 from kestrel.plans.inputs import VALID_READINGS_SQL as _READINGS_SQL
 from kestrel.plans.rows import sensor_stats_sql
 from kestrel.session import ship_package
@@ -47,8 +47,7 @@ READING_SCHEMA = StructType([
 
 
 def _valid_readings(lines: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
-    parsed = with_reading(lines.select(*keep, "line"), "line")
-    return parsed.where(F.col("timestamp").isNotNull()).select(*keep, "id", "timestamp", "temperature")
+    return valid_readings(lines, keep=keep)
 
 
 # ---------------------------------------------------------------- pass-through sources
