@@ -383,3 +383,8 @@ RISING_ALERT_SQL = _RISE_WALK.replace("WITH _split AS", "WITH RECURSIVE _split A
 
 RISING_ALERT_AS_WRITTEN_SQL = _RISE_WALK.replace("WITH _split AS", "WITH RECURSIVE _split AS").replace(
     "CANCEL_ON_FALL", "")
+
+ROLLING_ROUTE_UNION_SQL = VALID_READINGS_SQL + _ROLLING + """
+SELECT seq, id, max_timestamp, min_temperature, CASE WHEN min_temperature > 30 THEN 'high' ELSE 'low' END AS route
+FROM rolling
+"""

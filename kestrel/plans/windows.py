@@ -408,3 +408,7 @@ FROM wm
 WHERE wm_lines IS NULL OR wm_topic IS NULL OR least(wm_lines, wm_topic) < window_start + 5
 GROUP BY 1, 2
 """
+
+LATE_READINGS_SQL = VALID_READINGS_SQL + _WATERMARK_20 + """
+SELECT seq, id, timestamp, temperature, window_start, watermark FROM classed WHERE class = 'dropped'
+"""

@@ -455,3 +455,44 @@ SELECT partition, "offset", timestamp,
        replace(decode(value, 'replace'), '?', '�') AS value
 FROM topic
 """
+
+
+# ---------------------------------------------------------------- rules reloaded per batch
+
+def rule_matches(readings: DataFrame, rules: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Readings joined to the current above/below rules that apply to them and that they break."""
+    from kestrel.operators.joins import applicable_rules, latest_versions
+
+    current = latest_versions(rules, "rule_id", "version").where(
+        F.col("enabled") & F.col("kind").isin("above", "below"))
+    per_id = applicable_rules(readings.select("id").distinct(), sensors.select("sensor_id", "site"),
+                              current.select("rule_id", "sensor_id", "site", "kind", "threshold"))
+    hits = readings.join(per_id.select("id", "rule_id", "kind", "threshold"), "id")
+    broken = ((F.col("kind") == "above") & (F.col("temperature") > F.col("threshold"))) | \
+        ((F.col("kind") == "below") & (F.col("temperature") < F.col("threshold")))
+    return hits.where(broken).select("seq", "id", "rule_id", "kind", "threshold", "temperature")
+
+
+def rule_match_stream(spark: SparkSession, base_dir: str, rules_path: str | None = None,
+                      sensors_path: str | None = None, batches: int = 8,
+                      paths: StreamPaths | None = None, until: int | None = None) -> DataFrame:
+    """Apply the current alert rules to the reading stream, re-reading the rules table at every
+    micro-batch so that rule changes apply without restarting the stream.
+
+    ``rules_path`` and ``sensors_path`` default to the stored tables; each batch's matches
+    go to a folder named by its batch id, so a retried batch replaces its own output.
+    """
+    paths = paths or new_paths(spark, "rule-stream")
+    rules_path = rules_path or table_path(base_dir, "alert_rules")
+    sensors_path = sensors_path or table_path(base_dir, "sensors")
+    lines = replay_stream(spark, base_dir, "reading_lines", paths, "seq", ("seq", "line"), batches=batches,
+                          until=until)
+    out_root = paths.side("matches")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rules = spark.read.parquet(rules_path)
+        sensors = spark.read.parquet(sensors_path)
+        rule_matches(batch, rules, sensors).write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
+
+    run_foreach_batch(_valid_readings(lines).writeStream.foreachBatch(per_batch), paths)
+    return spark.read.parquet(out_root).drop("batch_id")

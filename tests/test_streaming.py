@@ -51,3 +51,28 @@ def test_rise_stream_equals_batch(spark, small):
 def test_sql_view_in_update_mode(spark, small):
     got = jobs.stream_table_sql_view(spark, small, batches=3).toPandas()
     assert diff_frames(got, rows.sensor_stats_by_sql(spark, small).toPandas()) is None
+
+
+def test_rule_stream_picks_up_new_rules_without_restart(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+
+    rules = spark.read.parquet(os.path.join(small, "alert_rules.parquet"))
+    rules_dir = str(tmp_path / "rules")
+    rules.write.parquet(rules_dir)
+    seqs = sorted(pq.read_table(os.path.join(small, "reading_lines.parquet"), columns=["seq"])["seq"].to_pylist())
+    midway = seqs[len(seqs) // 2]
+    paths = new_paths(spark, "rule-reload")
+    first = jobs.rule_match_stream(spark, small, rules_path=rules_dir, batches=2, paths=paths, until=midway)
+    before = first.count()
+    # Made-up new rule version: a global rule that every reading above -1000 breaks.
+    newest = rules.agg(F.max("rule_id")).first()[0] + 1
+    extra = rules.limit(1).select(F.lit(newest).cast("long").alias("rule_id"), F.lit(1).alias("version"),
+                                  F.lit(None).cast("string").alias("sensor_id"),
+                                  F.lit(None).cast("string").alias("site"), F.lit("above").alias("kind"),
+                                  F.lit(-1000.0).alias("threshold"), F.lit(True).alias("enabled"),
+                                  F.current_timestamp().alias("updated_at"))
+    extra.write.mode("append").parquet(rules_dir)
+    final = jobs.rule_match_stream(spark, small, rules_path=rules_dir, batches=2, paths=paths)
+    late_hits = final.where(F.col("rule_id") == newest)
+    assert late_hits.count() > 0 and late_hits.where(F.col("seq") <= midway).count() == 0
+    assert final.where(F.col("seq") <= midway).count() == before
