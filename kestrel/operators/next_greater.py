@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.ordered import ORDER_BUCKET, with_order_buckets
-from kestrel.session import ship_package
+from kestrel.session import checkpoint_root, ship_package
 
 _PHASE1_SCHEMA = ("kind string, key long, bucket int, qid long, qvalue double, aid long, avalue double, "
                   "stairs array<struct<id:long,value:double>>, bmax double")
@@ -111,7 +111,9 @@ def first_greater_later(events: DataFrame, key: str, order: Sequence[str], id_co
         (F.coalesce(is_candidate, F.lit(False)) & valid).alias("_is_c"))
     base = base.where(F.col("_is_q") | F.col("_is_c"))
     bucketed = with_order_buckets(base, "_o1", buckets)
-    p1 = bucketed.groupBy("_key", ORDER_BUCKET).applyInPandas(_phase1, _PHASE1_SCHEMA)
+    # Phase 1 feeds three branches; materialize it so its Python pass runs once.
+    checkpoint_root(events.sparkSession)
+    p1 = bucketed.groupBy("_key", ORDER_BUCKET).applyInPandas(_phase1, _PHASE1_SCHEMA).checkpoint()
     answered = p1.where(F.col("kind") == "answer")
     open_q = p1.where(F.col("kind") == "open").select("key", "bucket", "qid", "qvalue")
     stairs = p1.where(F.col("kind") == "stairs").select("key", "bucket", "stairs", "bmax")

@@ -100,6 +100,21 @@ def with_order_buckets(df: DataFrame, order_col: str, buckets: int | None = None
             .drop(_ORDER_KEY))
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it back.
+
+    A two-level scan reads its input three times (quantiles, the bucket
+    windows, the bucket totals), and the branches prune columns differently,
+    so Spark cannot share their shuffles. Materializing once means the
+    upstream work (scanning and parsing raw lines) runs once, later reads
+    touch only the needed columns, and lineage is cut for recovery.
+    """
+    from kestrel.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 @dataclass(frozen=True)
 class Running:
     """One running aggregate: ``name`` = ``kind`` of ``expr`` over the frame.
@@ -125,15 +140,6 @@ def _in_bucket(kind: str, c: Column) -> Column:
     }[kind]
 
 
-def _bucket_total(kind: str, c: Column, ordering: Column, reverse: bool) -> Column:
-    present = F.when(c.isNotNull(), ordering)
-    if kind == "first":
-        return F.max_by(c, present) if reverse else F.min_by(c, present)
-    if kind == "last":
-        return F.min_by(c, present) if reverse else F.max_by(c, present)
-    return {"max": F.max(c), "min": F.min(c), "sum": F.sum(c), "count": F.count(c)}[kind]
-
-
 def _carry(kind: str, c: Column) -> Column:
     return {
         "max": F.max(c), "min": F.min(c), "sum": F.sum(c), "count": F.sum(c),
@@ -141,6 +147,13 @@ def _carry(kind: str, c: Column) -> Column:
     }[kind]
 
 
+def _single(kind: str, c: Column) -> Column:
+    """The aggregate of one row holding ``c``."""
+    if kind == "count":
+        return F.when(c.isNotNull(), F.lit(1)).otherwise(F.lit(0))
+    return c
+
+
 def _combine(kind: str, carry: Column, inner: Column) -> Column:
     if kind == "max":
         return F.greatest(carry, inner)
@@ -174,7 +187,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     n = buckets or default_bucket_count(df)
     if n == 1:
         return _running_single(df, keys, order, specs, include_current, reverse)
-    bucketed = with_order_buckets(df, order[0], n)
+    bucketed = with_order_buckets(_materialize(df), order[0], n)
 
     sort_cols = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
     end = 0 if include_current else -1
@@ -187,11 +200,18 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         "*", *[_in_bucket(s.kind, F.col(v)).over(w_in).alias(n)
                for s, v, n in zip(specs, value_names, inner_names)])
 
+    # Bucket totals come from the window's own running values at each bucket's
+    # last row (plus that row itself for exclusive frames), so this branch
+    # shares the window's shuffle instead of scanning the input again.
     ordering = F.struct(*[F.col(c) for c in order])
+    pick = F.min_by if reverse else F.max_by
+    at_end = pick(F.struct(*[F.col(n).alias(n) for n in inner_names],
+                           *[F.col(v).alias(v) for v in value_names]), ordering).alias("_end")
     total_names = [f"_tot_{i}" for i in range(len(specs))]
-    totals = windowed.groupBy(*keys, ORDER_BUCKET).agg(
-        *[_bucket_total(s.kind, F.col(v), ordering, reverse).alias(t)
-          for s, v, t in zip(specs, value_names, total_names)])
+    ends = windowed.groupBy(*keys, ORDER_BUCKET).agg(at_end)
+    totals = ends.select(*keys, ORDER_BUCKET, *[
+        (F.col(f"_end.{n}") if include_current else _combine(s.kind, F.col(f"_end.{n}"), _single(s.kind, F.col(f"_end.{v}"))))
+        .alias(t) for s, n, v, t in zip(specs, inner_names, value_names, total_names)])
     bucket_sort = F.col(ORDER_BUCKET).desc() if reverse else F.col(ORDER_BUCKET).asc()
     w_carry = Window.orderBy(bucket_sort) if not keys else \
         Window.partitionBy(*keys).orderBy(bucket_sort)
@@ -260,7 +280,7 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
         near = F.array(*[F.lag(value, j).over(w) for j in range(1, k + 1)])
         return df.select(*[F.col(c) for c in df.columns],
                          F.filter(near, lambda x: x.isNotNull()).alias(name))
-    bucketed = with_order_buckets(df, order[0], n)
+    bucketed = with_order_buckets(_materialize(df), order[0], n)
     sort_cols = [F.col(c).desc() if reverse else F.col(c).asc() for c in order]
     w = Window.partitionBy(*keys, ORDER_BUCKET).orderBy(*sort_cols)
     staged = bucketed.withColumn("_nb_val", value).withColumn("_nb_rn", F.row_number().over(w))
