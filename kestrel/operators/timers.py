@@ -88,7 +88,8 @@ def _replay_alerts(delay: int, cancel_on_fall: bool, initial: float, end_time: i
             last = v
         if timer is not None and timer <= end_time:
             out.append(timer)
-        return pd.DataFrame({key: [pdf[key].iloc[0]] * len(out), "alert_time": np.array(out, dtype=np.int64)})
+        keys = pd.Series([pdf[key].iloc[0]] * len(out), dtype=pdf[key].dtype)
+        return pd.DataFrame({key: keys, "alert_time": pd.Series(out, dtype="int64")})
 
     return replay
 
