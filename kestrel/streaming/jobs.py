@@ -82,7 +82,7 @@ def file_table_stream(spark: SparkSession, base_dir: str, table: str, schema: st
     return reader.parquet(path)
 
 
-def replay_custom_source(spark: SparkSession, base_dir: str, batches: int = 8) -> DataFrame:
+def replay_custom_source(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
     """Serve the stored lines through the custom replay source by ``seq`` ranges."""
     paths = new_paths(spark, "replay-source")
     stream = replay_stream(spark, base_dir, "reading_lines", paths, "seq",
@@ -102,7 +102,7 @@ def collection_stream(spark: SparkSession, records: list, schema: str, folder: s
 
 
 def csv_table_append_stream(spark: SparkSession, base_dir: str, table_name: str = "sensor_csv",
-                            batches: int = 8) -> DataFrame:
+                            batches: int = 4) -> DataFrame:
     """Register the headerless sensor CSV feed as a named table with a declared schema and
     stream it out as appended rows (seq, id, timestamp, temperature)."""
     paths = new_paths(spark, "csv-table")
@@ -127,7 +127,7 @@ def _dedup_records(records: DataFrame, topic: str, redelivery_window: str) -> Da
 
 
 def topic_sensor_source(spark: SparkSession, base_dir: str, topic: str = "sensor",
-                        redelivery_window: str = "1 hour", batches: int = 8) -> DataFrame:
+                        redelivery_window: str = "1 hour", batches: int = 4) -> DataFrame:
     """Consume topic ``sensor`` as text key/value records, one per (partition, offset)."""
     paths = new_paths(spark, "topic-source")
     records = _dedup_records(_topic_stream(spark, base_dir, paths, batches), topic, redelivery_window)
@@ -135,7 +135,7 @@ def topic_sensor_source(spark: SparkSession, base_dir: str, topic: str = "sensor
 
 
 def topic_readings_dedup_ingest(spark: SparkSession, base_dir: str, topic: str = "sensor",
-                                redelivery_window: str = "1 hour", batches: int = 8) -> DataFrame:
+                                redelivery_window: str = "1 hour", batches: int = 4) -> DataFrame:
     """Ingest the topic into a typed readings table, dropping redeliveries and quarantining
     values that are null, empty, not UTF-8 or unparseable (kept with their raw bytes)."""
     paths = new_paths(spark, "topic-ingest")
@@ -154,14 +154,14 @@ def topic_readings_dedup_ingest(spark: SparkSession, base_dir: str, topic: str =
             .write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
         batch.unpersist()
 
-    run_foreach_batch(typed.writeStream.foreachBatch(write_batch), paths)
+    run_foreach_batch(typed.writeStream.foreachBatch(write_batch), paths, spark=spark)
     return spark.read.parquet(readings_root).select(
         "partition", "offset", "id", "event_time", "temperature", "broker_time")
 
 
 # ---------------------------------------------------------------- ingest
 
-def ingest_readings_table(spark: SparkSession, base_dir: str, batches: int = 8) -> DataFrame:
+def ingest_readings_table(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
     """Continuously ingest raw lines into a readings table partitioned by event date,
     quarantining every other non-empty line with its seq and raw text."""
     paths = new_paths(spark, "ingest")
@@ -182,7 +182,7 @@ def ingest_readings_table(spark: SparkSession, base_dir: str, batches: int = 8)
             .write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
         batch.unpersist()
 
-    run_foreach_batch(typed.writeStream.foreachBatch(write_batch), paths)
+    run_foreach_batch(typed.writeStream.foreachBatch(write_batch), paths, spark=spark)
     table = spark.read.parquet(readings_root)
     return table.select("seq", "id", "event_time", "temperature", "arrival_ts",
                         F.col("event_date").cast("string").alias("event_date"))
@@ -191,7 +191,7 @@ def ingest_readings_table(spark: SparkSession, base_dir: str, batches: int = 8)
 # ---------------------------------------------------------------- SQL over a stream
 
 def stream_table_sql_view(spark: SparkSession, base_dir: str, view: str = "sensor_reading_stream",
-                          batches: int = 8) -> DataFrame:
+                          batches: int = 4) -> DataFrame:
     """Register the reading stream as a SQL view, run the per-sensor count and range in update
     mode, and upsert each batch's changed rows into a stats table."""
     paths = new_paths(spark, "sql-view")
@@ -207,7 +207,7 @@ def stream_table_sql_view(spark: SparkSession, base_dir: str, view: str = "senso
         merged = batch if current is None else current.join(batch.select("id"), "id", "left_anti").unionByName(batch)
         merged.write.mode("overwrite").parquet(f"{table_root}/v={batch_id}")
 
-    run_foreach_batch(stats.writeStream.outputMode("update").foreachBatch(upsert), paths)
+    run_foreach_batch(stats.writeStream.outputMode("update").foreachBatch(upsert), paths, spark=spark)
     latest = _latest_version(table_root)
     if latest is None:
         return spark.createDataFrame([], "id string, readings bigint, min_temperature double, max_temperature double")
@@ -249,7 +249,7 @@ def _jump_step(threshold: float, initial: float):
 
 
 def jump_alert_stream(spark: SparkSession, base_dir: str, threshold: float = 10.0, initial: float = 0.0,
-                      batches: int = 8, paths: StreamPaths | None = None, until: int | None = None
+                      batches: int = 4, paths: StreamPaths | None = None, until: int | None = None
                       ) -> DataFrame:
     """Temperature-jump alerts over the reading stream, the last temperature per sensor kept in
     checkpointed keyed state; equal to the batch alerts for any split into micro-batches.
@@ -276,7 +276,7 @@ def _count_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
                         "word": key[0], "count": counts})
 
 
-def streaming_word_count(spark: SparkSession, base_dir: str, batches: int = 8,
+def streaming_word_count(spark: SparkSession, base_dir: str, batches: int = 4,
                          socket: tuple[str, int] | None = None) -> DataFrame:
     """Running word count over a stream of lines: one updated total per token as it arrives.
 
@@ -401,7 +401,7 @@ def _rise_step(delay: int, cancel_on_fall: bool, initial: float):
 
 
 def rising_alert_stream(spark: SparkSession, base_dir: str, delay: int = 10, cancel_on_fall: bool = True,
-                        lateness_seconds: int = 3 * 3600, initial: float = 0.0, batches: int = 8) -> DataFrame:
+                        lateness_seconds: int = 3 * 3600, initial: float = 0.0, batches: int = 4) -> DataFrame:
     """The event-time rising-temperature alert over the reading stream, per-sensor value and
     timer state checkpointed; readings wait in state until the watermark (``lateness_seconds``
     behind the newest event time) passes them, so each sensor sees them in time order.
@@ -474,7 +474,7 @@ def rule_matches(readings: DataFrame, rules: DataFrame, sensors: DataFrame) -> D
 
 
 def rule_match_stream(spark: SparkSession, base_dir: str, rules_path: str | None = None,
-                      sensors_path: str | None = None, batches: int = 8,
+                      sensors_path: str | None = None, batches: int = 4,
                       paths: StreamPaths | None = None, until: int | None = None) -> DataFrame:
     """Apply the current alert rules to the reading stream, re-reading the rules table at every
     micro-batch so that rule changes apply without restarting the stream.
@@ -494,5 +494,5 @@ def rule_match_stream(spark: SparkSession, base_dir: str, rules_path: str | None
         sensors = spark.read.parquet(sensors_path)
         rule_matches(batch, rules, sensors).write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
 
-    run_foreach_batch(_valid_readings(lines).writeStream.foreachBatch(per_batch), paths)
+    run_foreach_batch(_valid_readings(lines).writeStream.foreachBatch(per_batch), paths, spark=spark)
     return spark.read.parquet(out_root).drop("batch_id")

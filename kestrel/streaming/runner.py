@@ -10,6 +10,7 @@ retries and restarts; the checkpoint holds source offsets and operator state.
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,7 @@ def new_paths(spark: SparkSession, name: str) -> StreamPaths:
 
 def replay_stream(spark: SparkSession, base_dir: str, table: str, paths: StreamPaths,
                   order: str = "seq", columns: tuple[str, ...] | None = None,
-                  batches: int = 8, partitions: int = 4, end_marker: dict | None = None,
+                  batches: int = 4, partitions: int = 4, end_marker: dict | None = None,
                   until: int | None = None) -> DataFrame:
     """A stored table replayed as a stream in order of ``order``, ``batches`` ranges long.
 
@@ -98,19 +99,44 @@ def drain(query: StreamingQuery, settle_seconds: float = 1.0, timeout_seconds: f
         raise query.exception()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int | None = None):
+    """Start queries inside this block with ``count`` shuffle (and state) partitions.
+
+    A stateful query fixes its number of state partitions when it first starts
+    and keeps it in its checkpoint. The default follows the cluster's total
+    cores (``defaultParallelism``) rather than the session's batch shuffle width.
+    """
+    count = count or spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(count))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def run_to_parquet(writer: DataStreamWriter, paths: StreamPaths, spark: SparkSession,
-                   query_name: str | None = None) -> DataFrame:
+                   query_name: str | None = None, partitions: int | None = None) -> DataFrame:
     """Run a bounded streaming query into the Parquet file sink and return what it wrote."""
     w = writer.format("parquet").option("path", paths.output).option("checkpointLocation", paths.checkpoint)
     if query_name:
         w = w.queryName(query_name)
-    drain(w.start())
+    with state_partitions(spark, partitions):
+        query = w.start()
+    drain(query)
     return spark.read.parquet(paths.output)
 
 
-def run_foreach_batch(writer: DataStreamWriter, paths: StreamPaths, query_name: str | None = None) -> None:
+def run_foreach_batch(writer: DataStreamWriter, paths: StreamPaths, query_name: str | None = None,
+                      spark: SparkSession | None = None, partitions: int | None = None) -> None:
     """Run a bounded streaming query whose writer already has a ``foreachBatch`` sink."""
     w = writer.option("checkpointLocation", paths.checkpoint)
     if query_name:
         w = w.queryName(query_name)
-    drain(w.start())
+    if spark is None:
+        query = w.start()
+    else:
+        with state_partitions(spark, partitions):
+            query = w.start()
+    drain(query)
