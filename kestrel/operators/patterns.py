@@ -32,9 +32,6 @@ from pyspark.sql import functions as F
 from kestrel.operators.joins import interval_join
 from kestrel.operators.ordered import Running, neighbours, running_aggregates
 
-_CONTIGUITIES = ("begin", "next", "followed_by", "not_next", "not_followed_by")
-
-
 @dataclass(frozen=True)
 class Step:
     name: str

@@ -28,7 +28,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import numpy as np
 import pandas as pd
 
 from kestrel.operators.ordered import Running, default_bucket_count, running_aggregates

@@ -33,7 +33,6 @@ from kestrel.sources.topic import (
 )
 from kestrel.streaming.runner import (
     StreamPaths,
-    drain,
     new_paths,
     replay_stream,
     run_foreach_batch,
@@ -161,12 +160,17 @@ def topic_readings_dedup_ingest(spark: SparkSession, base_dir: str, topic: str =
 
 # ---------------------------------------------------------------- ingest
 
-def ingest_readings_table(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+def ingest_readings_table(spark: SparkSession, base_dir: str, batches: int = 4,
+                          paths: StreamPaths | None = None, until: int | None = None) -> DataFrame:
     """Continuously ingest raw lines into a readings table partitioned by event date,
-    quarantining every other non-empty line with its seq and raw text."""
-    paths = new_paths(spark, "ingest")
+    quarantining every other non-empty line with its seq and raw text.
+
+    Passing the ``paths`` of an earlier run resumes it from its checkpoint; ``until``
+    limits the replay to the lines that have arrived so far.
+    """
+    paths = paths or new_paths(spark, "ingest")
     lines = replay_stream(spark, base_dir, "reading_lines", paths, "seq", ("seq", "arrival_ts", "line"),
-                          batches=batches)
+                          batches=batches, until=until)
     parsed = with_reading(lines.where(F.col("line") != ""), "line")
     event_time = epoch_seconds_to_timestamp(F.col("timestamp"))
     typed = parsed.select("seq", "line", "arrival_ts", "id", "temperature", event_time.alias("event_time"))
@@ -183,11 +187,21 @@ def ingest_readings_table(spark: SparkSession, base_dir: str, batches: int = 4)
         batch.unpersist()
 
     run_foreach_batch(typed.writeStream.foreachBatch(write_batch), paths, spark=spark)
-    table = spark.read.parquet(readings_root)
+    return ingested_readings(spark, paths)
+
+
+def ingested_readings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The readings table written by :func:`ingest_readings_table` (all committed batches)."""
+    table = spark.read.parquet(paths.side("readings"))
     return table.select("seq", "id", "event_time", "temperature", "arrival_ts",
                         F.col("event_date").cast("string").alias("event_date"))
 
 
+def ingested_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The quarantine table written by :func:`ingest_readings_table`: seq and raw line."""
+    return spark.read.parquet(paths.side("quarantine")).select("seq", "raw")
+
+
 # ---------------------------------------------------------------- SQL over a stream
 
 def stream_table_sql_view(spark: SparkSession, base_dir: str, view: str = "sensor_reading_stream",

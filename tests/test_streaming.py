@@ -76,3 +76,18 @@ def test_rule_stream_picks_up_new_rules_without_restart(spark, small, tmp_path):
     late_hits = final.where(F.col("rule_id") == newest)
     assert late_hits.count() > 0 and late_hits.where(F.col("seq") <= midway).count() == 0
     assert final.where(F.col("seq") <= midway).count() == before
+
+
+def test_ingest_resumes_without_loss_or_repeats(spark, small):
+    from compare import duckdb_frame
+
+    seqs = sorted(pq.read_table(os.path.join(small, "reading_lines.parquet"), columns=["seq"])["seq"].to_pylist())
+    paths = new_paths(spark, "ingest-restart")
+    jobs.ingest_readings_table(spark, small, batches=3, paths=paths, until=seqs[len(seqs) // 3])
+    final = jobs.ingest_readings_table(spark, small, batches=3, paths=paths).toPandas()
+    assert diff_frames(final, duckdb_frame(small, jobs.INGEST_READINGS_TABLE_SQL)) is None
+    quarantine = jobs.ingested_quarantine(spark, paths).toPandas()
+    lines = pq.read_table(os.path.join(small, "reading_lines.parquet")).to_pandas()
+    nonempty = lines[lines.line != ""]
+    assert len(quarantine) + len(final) == len(nonempty)
+    assert quarantine.seq.is_unique and set(quarantine.seq).isdisjoint(set(final.seq))
