@@ -27,6 +27,7 @@ from kestrel.session import ship_package
 from kestrel.sources.tables import table_path
 from kestrel.sources.topic import (
     decoded_records,
+    kafka_topic_stream,
     millis_to_timestamp,
     strict_utf8_text,
     topic_reading_fields,
@@ -114,8 +115,13 @@ def csv_table_append_stream(spark: SparkSession, base_dir: str, table_name: str
 
 # ---------------------------------------------------------------- topic
 
-def _topic_stream(spark: SparkSession, base_dir: str, paths: StreamPaths, batches: int) -> DataFrame:
-    """The stored topic replayed in broker-time order (a live job would use ``kafka_topic_stream``)."""
+def _topic_stream(spark: SparkSession, base_dir: str, paths: StreamPaths, batches: int,
+                  bootstrap_servers: str | None = None, topic: str = "sensor",
+                  group_id: str = "kestrel-sensor") -> DataFrame:
+    """Topic records: a live subscription when ``bootstrap_servers`` is given (from the latest
+    offsets, under consumer group ``group_id``), else the stored topic replayed in broker-time order."""
+    if bootstrap_servers:
+        return kafka_topic_stream(spark, bootstrap_servers, topic, group_id, "latest")
     return replay_stream(spark, base_dir, "sensor_topic", paths, "timestamp", batches=batches)
 
 
@@ -126,19 +132,23 @@ def _dedup_records(records: DataFrame, topic: str, redelivery_window: str) -> Da
 
 
 def topic_sensor_source(spark: SparkSession, base_dir: str, topic: str = "sensor",
-                        redelivery_window: str = "1 hour", batches: int = 4) -> DataFrame:
+                        redelivery_window: str = "1 hour", batches: int = 4,
+                        bootstrap_servers: str | None = None) -> DataFrame:
     """Consume topic ``sensor`` as text key/value records, one per (partition, offset)."""
     paths = new_paths(spark, "topic-source")
-    records = _dedup_records(_topic_stream(spark, base_dir, paths, batches), topic, redelivery_window)
+    records = _dedup_records(_topic_stream(spark, base_dir, paths, batches, bootstrap_servers, topic),
+                             topic, redelivery_window)
     return run_to_parquet(decoded_records(records).writeStream.outputMode("append"), paths, spark)
 
 
 def topic_readings_dedup_ingest(spark: SparkSession, base_dir: str, topic: str = "sensor",
-                                redelivery_window: str = "1 hour", batches: int = 4) -> DataFrame:
+                                redelivery_window: str = "1 hour", batches: int = 4,
+                                bootstrap_servers: str | None = None) -> DataFrame:
     """Ingest the topic into a typed readings table, dropping redeliveries and quarantining
     values that are null, empty, not UTF-8 or unparseable (kept with their raw bytes)."""
     paths = new_paths(spark, "topic-ingest")
-    records = _dedup_records(_topic_stream(spark, base_dir, paths, batches), topic, redelivery_window)
+    records = _dedup_records(_topic_stream(spark, base_dir, paths, batches, bootstrap_servers, topic),
+                             topic, redelivery_window)
     rid, ms, temp = topic_reading_fields(strict_utf8_text("value"))
     event_time = millis_to_timestamp(ms)
     typed = records.select("partition", "offset", "value", rid.alias("id"), event_time.alias("event_time"),
