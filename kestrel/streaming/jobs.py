@@ -520,3 +520,35 @@ def rule_match_stream(spark: SparkSession, base_dir: str, rules_path: str | None
 
     run_foreach_batch(_valid_readings(lines).writeStream.foreachBatch(per_batch), paths, spark=spark)
     return spark.read.parquet(out_root).drop("batch_id")
+
+
+# ---------------------------------------------------------------- native event-time windows
+
+def window_aggregate_stream(spark: SparkSession, base_dir: str, size_seconds: int = 5, delay_seconds: int = 20,
+                            batches: int = 4, paths: StreamPaths | None = None) -> DataFrame:
+    """Per-sensor tumbling windows with Spark's own watermark, in append mode.
+
+    Each window is emitted once, when the watermark (newest event time minus
+    ``delay_seconds``, advanced between micro-batches) passes its end; readings
+    older than the watermark are dropped by the engine. Unlike the exact batch
+    jobs, which watermark every row, the result depends on where micro-batches
+    split. A replay ends with an end-of-input record so the last windows close.
+    """
+    from kestrel.plans.inputs import readings as stored_readings
+
+    paths = paths or new_paths(spark, "window-stream")
+    newest = stored_readings(spark, base_dir).agg(F.max("timestamp")).first()[0] or 0
+    end_line = f"{END_OF_INPUT_ID},{newest + delay_seconds + size_seconds + 1},0"
+    lines = replay_stream(spark, base_dir, "reading_lines", paths, "seq", ("seq", "line"), batches=batches,
+                          end_marker={"line": end_line})
+    # The end-of-input record advances the watermark; its own window never closes, so it is
+    # never emitted (a filter on it would be pushed below the watermark and hide it).
+    timed = _valid_readings(lines).withColumn("event_time", epoch_seconds_to_timestamp(F.col("timestamp")))
+    windows = (timed.withWatermark("event_time", f"{delay_seconds} seconds")
+               .groupBy("id", F.window("event_time", f"{size_seconds} seconds").alias("w"))
+               .agg(F.max("timestamp").alias("max_timestamp"), F.min("temperature").alias("min_temperature"),
+                    F.count(F.lit(1)).alias("readings")))
+    out = windows.select("id", F.unix_seconds(F.col("w.start")).alias("window_start"),
+                         F.unix_seconds(F.col("w.end")).alias("window_end"),
+                         "max_timestamp", "min_temperature", "readings")
+    return run_to_parquet(out.writeStream.outputMode("append"), paths, spark)

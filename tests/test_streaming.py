@@ -91,3 +91,33 @@ def test_ingest_resumes_without_loss_or_repeats(spark, small):
     nonempty = lines[lines.line != ""]
     assert len(quarantine) + len(final) == len(nonempty)
     assert quarantine.seq.is_unique and set(quarantine.seq).isdisjoint(set(final.seq))
+
+
+def test_native_window_stream_in_one_batch_keeps_every_reading(spark, small):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.windows import assign_windows
+    from kestrel.plans.inputs import readings
+
+    got = jobs.window_aggregate_stream(spark, small, batches=1).toPandas()
+    want = assign_windows(readings(spark, small), 5).groupBy("id", "window_start", "window_end").agg(
+        F.max("timestamp").alias("max_timestamp"), F.min("temperature").alias("min_temperature"),
+        F.count(F.lit(1)).alias("readings")).toPandas()
+    assert diff_frames(got, want) is None
+
+
+def test_native_window_stream_drops_no_more_than_exact_mode(spark, small):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.windows import assign_windows
+    from kestrel.plans.inputs import readings
+    from kestrel.plans.windows import tumbling_windows_with_late_output
+
+    got = jobs.window_aggregate_stream(spark, small, batches=6).toPandas()
+    # The engine's watermark lags the exact per-row watermark, so it drops a subset.
+    exact, _ = tumbling_windows_with_late_output(readings(spark, small), 5, 20, 0)
+    everything = assign_windows(readings(spark, small), 5).groupBy("id", "window_start").agg(
+        F.count(F.lit(1)).alias("all_readings")).toPandas()
+    assert got.readings.sum() >= exact.toPandas().readings.sum()
+    merged = got.merge(everything, on=["id", "window_start"], how="left")
+    assert (merged.readings <= merged.all_readings).all()
