@@ -191,7 +191,8 @@ def rising_alert(spark: SparkSession, base_dir: str, delay: int = 10) -> DataFra
 
 
 def rising_alert_as_written(spark: SparkSession, base_dir: str, delay: int = 10) -> DataFrame:
-    """The rise alert whose timer, once armed, nothing cancels (the original job's behaviour)."""
+    """The rise alert whose timer, once armed, is never cancelled: every rise with no timer
+    pending arms one, and each fires 10 s later."""
     return rise_timer_alerts(readings(spark, base_dir), delay, cancel_on_fall=False)
 
 

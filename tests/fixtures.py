@@ -1,8 +1,8 @@
 """Small inputs built by the tests.
 
-SENSOR_LINES are the sensor file of the original tutorial jobs (17 readings,
-blank lines removed, ``seq`` = line number); WORD_LINES its word file. The
-other rows are made up for the tests.
+SENSOR_ROWS is a small sensor file (17 readings of two sensors, blank lines
+removed, ``seq`` = line number) with disorder and repeated event times;
+WORD_LINES a four-line word file. Other rows are made up in the tests.
 """
 
 SENSOR_ROWS = [
