@@ -22,6 +22,6 @@ def write_tagged(df: DataFrame, label: str | None, path: str | None = None, fmt:
 
 
 def write_side_outputs(df: DataFrame, path: str, output_col: str = "output", fmt: str = "parquet",
-                       mode: str = "overwrite") -> None:
+                       mode: str = "errorifexists") -> None:
     """Write every named output to its own folder (``output=<name>``) in one pass over ``df``."""
     df.write.mode(mode).partitionBy(output_col).format(fmt).save(path)

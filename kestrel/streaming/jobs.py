@@ -97,7 +97,7 @@ def collection_stream(spark: SparkSession, records: list, schema: str, folder: s
     with the file stream source, so downstream stages see an ordinary stream.
     Meant for small, driver-held inputs (fixtures, configuration).
     """
-    spark.createDataFrame(records, schema).write.mode("overwrite").parquet(folder)
+    spark.createDataFrame(records, schema).write.mode("errorifexists").parquet(folder)
     return spark.readStream.schema(schema).parquet(folder)
 
 
