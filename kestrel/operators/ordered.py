@@ -176,8 +176,8 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     For every row, each spec aggregates the rows of the same key that come
     before it in ``order`` (and the row itself when ``include_current``).
     With ``reverse`` the scan runs from the end, so "before" means "after".
-    ``order`` must be unique within a key, and keys must not be null. An
-    empty ``keys`` scans the whole table in one global order.
+    ``order`` must be unique within a key and never null, and keys must not
+    be null. An empty ``keys`` scans the whole table in one global order.
     """
     keys, order = list(keys), list(order)
     if not order:
