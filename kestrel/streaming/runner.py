@@ -85,13 +85,18 @@ def drain(query: StreamingQuery, settle_seconds: float = 1.0, timeout_seconds: f
     try:
         query.processAllAvailable()
         last = query.lastProgress["batchId"] if query.lastProgress else -1
-        while time.time() < deadline:
+        quiet = 0
+        # Two quiet checks in a row: no new batch and no trigger running.
+        while time.time() < deadline and quiet < 2:
             time.sleep(settle_seconds)
             if query.exception() is not None:
                 raise query.exception()
             now = query.lastProgress["batchId"] if query.lastProgress else -1
             if now == last and not query.status["isTriggerActive"]:
-                break
+                quiet += 1
+            else:
+                quiet = 0
+                query.processAllAvailable()
             last = now
     finally:
         query.stop()
