@@ -291,38 +291,53 @@ def jump_alert_stream(spark: SparkSession, base_dir: str, threshold: float = 10.
     return run_to_parquet(alerts.writeStream.outputMode("append"), paths, spark)
 
 
-def _count_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["line_id", "pos"], kind="mergesort")
-    before = state.get[0] if state.exists else 0
-    counts = before + np.arange(1, len(rows) + 1, dtype=np.int64)
-    state.update((int(counts[-1]),))
-    yield pd.DataFrame({"line_id": rows["line_id"].to_numpy(), "pos": rows["pos"].to_numpy(dtype=np.int32),
-                        "word": key[0], "count": counts})
-
-
 def streaming_word_count(spark: SparkSession, base_dir: str, batches: int = 4,
-                         socket: tuple[str, int] | None = None) -> DataFrame:
+                         socket: tuple[str, int] | None = None, paths: StreamPaths | None = None,
+                         until: int | None = None) -> DataFrame:
     """Running word count over a stream of lines: one updated total per token as it arrives.
 
+    The per-word totals live in a table in the job's checkpoint folder, one
+    version per micro-batch. Each batch counts its tokens per word in
+    (line, position) order with the skew-safe ordered scan, adds the word's
+    total so far from the previous version (a join on the word), writes its
+    rows to a folder named by batch id and writes the next version of the
+    totals. Everything stays in the JVM however many distinct words there
+    are, and a replayed batch rewrites exactly its own output and version.
+
     Lines come from the stored files replayed in ``line_id`` order, or from a
-    text socket when ``socket=(host, port)`` is given (each socket line gets
-    a ``line_id`` from its arrival).
+    text socket when ``socket=(host, port)`` is given (socket lines are
+    numbered in arrival order).
     """
-    ship_package(spark)
-    paths = new_paths(spark, "word-stream")
+    from kestrel.operators.rolling import running_count
+
+    paths = paths or new_paths(spark, "word-stream")
     if socket is not None:
         host, port = socket
         lines = (spark.readStream.format("socket").option("host", host).option("port", port).load()
                  .select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")))
     else:
         lines = replay_stream(spark, base_dir, "word_lines", paths, "line_id", ("line_id", "line"),
-                              batches=batches)
+                              batches=batches, until=until)
     tokens = lines.select("line_id", F.posexplode(space_tokens(F.col("line"))).alias("p", "word")) \
         .select("line_id", (F.col("p") + 1).cast("int").alias("pos"), "word")
-    counted = tokens.groupBy("word").applyInPandasWithState(
-        _count_step, "line_id long, pos int, word string, count long", "count long", "append",
-        GroupStateTimeout.NoTimeout)
-    return run_to_parquet(counted.writeStream.outputMode("append"), paths, spark)
+    out_root, totals_root = paths.side("counts"), paths.side("totals")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        previous = _latest_version(totals_root, below=batch_id)
+        before = (spark.read.parquet(f"{totals_root}/v={previous}") if previous is not None
+                  else spark.createDataFrame([], "word string, total long"))
+        ranked = running_count(batch, ["word"], ["line_id", "pos"], "_n")
+        counted = ranked.join(before, "word", "left").select(
+            "line_id", "pos", "word", (F.col("_n") + F.coalesce(F.col("total"), F.lit(0))).alias("count"))
+        counted.write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
+        now = before.unionByName(batch.groupBy("word").agg(F.count(F.lit(1)).alias("total"))) \
+            .groupBy("word").agg(F.sum("total").alias("total"))
+        now.write.mode("overwrite").parquet(f"{totals_root}/v={batch_id}")
+        batch.unpersist()
+
+    run_foreach_batch(tokens.writeStream.foreachBatch(per_batch), paths, spark=spark)
+    return spark.read.parquet(out_root).select("line_id", "pos", "word", F.col("count").cast("long"))
 
 
 # Reference SQL (DuckDB) for the final tables of the ingest jobs.

@@ -121,3 +121,12 @@ def test_native_window_stream_drops_no_more_than_exact_mode(spark, small):
     assert got.readings.sum() >= exact.toPandas().readings.sum()
     merged = got.merge(everything, on=["id", "window_start"], how="left")
     assert (merged.readings <= merged.all_readings).all()
+
+
+def test_word_count_stream_resumes_after_stop(spark, small):
+    ids = sorted(pq.read_table(os.path.join(small, "word_lines.parquet"), columns=["line_id"])["line_id"].to_pylist())
+    paths = new_paths(spark, "word-restart")
+    first = jobs.streaming_word_count(spark, small, batches=3, paths=paths, until=ids[len(ids) // 2]).count()
+    final = jobs.streaming_word_count(spark, small, batches=3, paths=paths).toPandas()
+    assert 0 < first < len(final)
+    assert diff_frames(final, text.running_word_count(spark, small).toPandas()) is None
