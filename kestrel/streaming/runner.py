@@ -79,7 +79,7 @@ def _uri(path: str) -> str:
     return path if "://" in path else f"file://{path}"
 
 
-def drain(query: StreamingQuery, settle_seconds: float = 1.0, timeout_seconds: float = 600.0) -> None:
+def drain(query: StreamingQuery, settle_seconds: float = 0.5, timeout_seconds: float = 600.0) -> None:
     """Process everything available, let trailing no-data batches run, then stop."""
     deadline = time.time() + timeout_seconds
     try:
