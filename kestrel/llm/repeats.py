@@ -11,8 +11,8 @@ starts that share their rarest phrase. The work is that of a sampled suffix arra
 2. One suffix of each class under a phrase with several classes is compared window by window,
    again in range partitions by phrase.
 3. A phrase at the edge of a bucket may continue in the next one. Its windows that stand first in
-   their bucket are compared across buckets by an aggregate. So a phrase found in a third of all
-   documents is spread over many buckets, and none has to hold it whole.
+   their bucket are dealt out by content and compared across buckets. So a phrase found in a third
+   of all documents is spread over many tasks, and none has to hold it whole.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ from kestrel.llm.fingerprints import Hasher, byte_symbols, mix, row_groups, text
 
 RUNS = "id long, sub int, start long, windows int"
 
+#: A window at the edge of a bucket: its content, as two hashes, and its place.
+EDGE = np.dtype([("high", "i8"), ("low", "i8"), ("id", "i8"), ("sub", "i4"), ("start", "i8")])
+
 
 def repeated_runs(docs: DataFrame, window: int, phrase: int, by_word: bool, keep_first: bool) -> DataFrame:
     """Runs of repeated window starts: (id, sub, start, windows), start counted in bytes or words.
@@ -46,16 +49,15 @@ def repeated_runs(docs: DataFrame, window: int, phrase: int, by_word: bool, keep
               .agg(F.collect_list(F.struct("lead", "start", "windows")).alias("units")))
     pieces = in_arrow(packed(docs).dropDuplicates(["id", "sub"]).join(checks, ["id", "sub"]).select("id", "sub", "text", "units"),
                       partial(_cut_pieces, window=window, by_word=by_word), f"lead long, {RUNS}, piece binary")
-    by_phrase = pieces.repartitionByRange(task_count(docs), "lead", "id", "sub", "start")
-    compared = written(in_arrow(by_phrase, partial(_compare_windows, window=window, by_word=by_word, keep_first=keep_first),
-                                f"{RUNS}, high long, low long"), "windows")
-    open_ends = compared.where("high is not null")
-    place = F.struct("id", "sub", "start")
-    ends = open_ends.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    across = open_ends.join(ends, ["high", "low"]).where(place > F.col("first") if keep_first else F.lit(True))
+    tasks = task_count(docs)
+    by_phrase = pieces.repartitionByRange(tasks, "lead", "id", "sub", "start")
+    compared = written(in_arrow(by_phrase, partial(_compare_windows, window=window, by_word=by_word, keep_first=keep_first, cells=tasks),
+                                f"{RUNS}, cell int, edge binary"), "windows")
+    edges = compared.where("edge is not null").select("cell", "edge").repartition(tasks, "cell")
+    across = in_arrow(edges, partial(_compare_edges, keep_first=keep_first), RUNS)
     runs = ["id", "sub", "start", "windows"]
     return (sorted_out.where("repeated").select(runs)
-            .union(compared.where("high is null").select(runs)).union(across.select(runs)))
+            .union(compared.where("edge is null").select(runs)).union(across))
 
 
 def symbols_of(data: np.ndarray, offsets: np.ndarray, by_word: bool, table: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +156,7 @@ def _cut_pieces(batches, window, by_word):
             ["lead", "id", "sub", "start", "windows", "piece"])
 
 
-def _compare_windows(batches, window, by_word, keep_first):
+def _compare_windows(batches, window, by_word, keep_first, cells):
     table = whole_partition(batches)
     if table is None:
         return
@@ -181,10 +183,26 @@ def _compare_windows(batches, window, by_word, keep_first):
     begins[1:] &= ~repeated[:-1] | (row[1:] != row[:-1])
     runs = np.flatnonzero(begins)
     lengths = np.bincount(np.cumsum(begins)[repeated] - 1, minlength=len(runs)).astype(np.int32)
-    none = pa.nulls(len(runs), pa.int64())
     yield from record_batches({"id": ids[row[runs]], "sub": subs[row[runs]], "start": start[runs], "windows": lengths,
-                               "high": none, "low": none})
+                               "cell": pa.nulls(len(runs), pa.int32()), "edge": pa.nulls(len(runs), pa.binary())})
     at_edge = np.flatnonzero(first & ((lead == lead.min()) | (lead == lead.max()))[row])
-    yield from record_batches({"id": ids[row[at_edge]], "sub": subs[row[at_edge]], "start": start[at_edge],
-                               "windows": np.ones(len(at_edge), np.int32),
-                               "high": hashes[0][at_edge], "low": hashes[1][at_edge]})
+    edge = np.empty(len(at_edge), EDGE)
+    for name, values in (("high", hashes[0]), ("low", hashes[1]), ("id", ids[row]), ("sub", subs[row]), ("start", start)):
+        edge[name] = values[at_edge]
+    cell = (edge["high"] % cells).astype(np.int32)
+    edge, cell = edge[np.argsort(cell, kind="stable")], np.sort(cell)
+    cuts = np.flatnonzero(_firsts(cell)) if len(cell) else np.zeros(0, np.int64)
+    zero = np.zeros(len(cuts), np.int64)
+    yield from record_batches({"id": zero, "sub": zero.astype(np.int32), "start": zero, "windows": zero.astype(np.int32), "cell": cell[cuts],
+                               "edge": pa.array([part.tobytes() for part in np.split(edge, cuts[1:])][:len(cuts)], pa.binary())})
+
+
+def _compare_edges(batches, keep_first):
+    table = whole_partition(batches)
+    if table is None:
+        return
+    edge = np.concatenate([np.frombuffer(part.as_buffer(), EDGE) for part in table.column("edge")])
+    edge = edge[multikey_quicksort([np.ascontiguousarray(edge[name]) for name in EDGE.names])]
+    repeated = edge[_repeats(_firsts(edge["high"], edge["low"]), [edge["id"], edge["sub"], edge["start"]], keep_first)]
+    yield from record_batches({**{name: np.ascontiguousarray(repeated[name]) for name in ("id", "sub", "start")},
+                               "windows": np.ones(len(repeated), np.int32)})
