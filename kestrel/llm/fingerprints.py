@@ -79,10 +79,10 @@ class Words:
     first: np.ndarray
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
+def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SEPARATORS) -> Words:
     """Maximal runs of non-separator bytes; no word crosses from one text into the next."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SEPARATORS[data]
+    inside[1:-1] = ~separators[data]
     starts = inside[1:-1] & ~inside[:-2]
     stops = inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1]
