@@ -40,26 +40,30 @@ def task_count(df: DataFrame, task_bytes: int = TASK_BYTES) -> int:
     return max(least, size // task_bytes) if size < 1 << 56 else least
 
 
-def documents_by_key(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def documents_by_key(docs: DataFrame, id_col: str, text_col: str, with_row: bool = False) -> DataFrame:
     """(id, sub, text): `sub` tells apart different texts under one id; identical rows are one document.
 
-    A null id is ordered before all others; a null text is empty.
+    A null id is ordered before all others; a null text is empty. With `with_row`, the other columns
+    follow as one struct, `row`.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"),
-                       F.xxhash64(text).bitwiseAND(0x7FFFFFFF).cast("int").alias("sub"), text.alias("text"))
+                       F.xxhash64(text).bitwiseAND(0x7FFFFFFF).cast("int").alias("sub"), text.alias("text"),
+                       *([F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != text_col]).alias("row")] if with_row else []))
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """The same documents with compressed texts, which makes shuffling them about a third as large."""
-    return in_arrow(docs, _pack, "id long, sub int, text binary")
+    """The same rows with compressed texts, which makes shuffling them about a third as large."""
+    fields = ", ".join(f"`{name}` {'binary' if name == 'text' else kind}" for name, kind in docs.dtypes)
+    return in_arrow(docs, _pack, fields)
 
 
 def _pack(batches):
     squeeze = zstandard.ZstdCompressor(level=3).compress
     for batch in batches:
-        texts = [squeeze(text.as_buffer()) for text in batch.column("text").cast(pa.large_binary())]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.binary())], ["id", "sub", "text"])
+        texts = pa.array([squeeze(text.as_buffer()) for text in batch.column("text").cast(pa.large_binary())], pa.binary())
+        yield pa.RecordBatch.from_arrays([texts if name == "text" else batch.column(name) for name in batch.schema.names],
+                                         batch.schema.names)
 
 
 def unpacked(column: pa.Array) -> list[bytes]:

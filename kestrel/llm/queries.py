@@ -1,18 +1,96 @@
-"""The corpus operators applied to stored tables: job(spark, base_dir) -> DataFrame."""
+"""The corpus operators applied to stored tables: job(spark, base_dir) -> DataFrame.
+
+Tokenizer files are read from the folder that the environment variable TOKENIZER_DIR names.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kestrel.llm.byte_bpe import encode_documents
+from kestrel.llm.jaccard_join import near_copies
+from kestrel.llm.metric_search import largest_products
+from kestrel.llm.packing import pack_documents
 from kestrel.llm.phrase_dedup import drop_repeated_phrases
+from kestrel.llm.ring_sharding import shard_rows
 from kestrel.llm.suffix_dedup import drop_repeated_strings
+from kestrel.llm.token_files import read_token_files, write_token_files
+from kestrel.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from kestrel.llm.vector_dedup import link_near_vectors
+from kestrel.session import work_dir
+
+#: True for the quarter of documents on which the toxicity model is measured, not trained.
+HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
+
+
+def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{base_dir}/documents.parquet")
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def toxicity_model(spark: SparkSession, base_dir: str) -> ToxicityModel:
+    """Trained on the labelled documents outside the held-out quarter."""
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic").where(f"not {HELD_OUT}")
+    return train_toxicity(_documents(spark, base_dir).select("doc_id", "text").join(labels, "doc_id"))
 
 
 def repeated_phrase_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: words, words removed as recurring 35-word phrases, and a digest of what is left."""
-    return drop_repeated_phrases(spark.read.parquet(f"{base_dir}/documents.parquet")).drop("kept")
+    return drop_repeated_phrases(_documents(spark, base_dir)).drop("kept")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: a toxicity score, the decision, and whether it belongs to the held-out quarter."""
+    docs = _documents(spark, base_dir).select("doc_id", F.expr(HELD_OUT).alias("held_out"), "text")
+    return score_toxicity(docs, toxicity_model(spark, base_dir)).drop("text")
+
+
+def largest_vector_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    return largest_products(spark.read.parquet(f"{base_dir}/embeddings.parquet"), "vec_id % 50 = 0")
+
+
+def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its number of 5-word shingles and the group of near-copies it belongs to."""
+    return near_copies(_documents(spark, base_dir))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a training sequence of up to 2048 tokens."""
+    return pack_documents(_documents(spark, base_dir), _tokenizer("byte_bpe_50k.json"), end_id=1).drop("ids")
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's shard of eight, whose row counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _documents(spark, base_dir).select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+                                              F.crc32(text.cast("binary")).alias("text_crc32"))
+    return shard_rows(rows, shards=8).withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
 
 
 def repeated_string_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: bytes, bytes removed as later copies of 100-byte strings, and a digest of what is left."""
-    return drop_repeated_strings(spark.read.parquet(f"{base_dir}/documents.parquet")).drop("kept")
+    return drop_repeated_strings(_documents(spark, base_dir)).drop("kept", "row")
+
+
+def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents to token files in the work folder and list what the files hold."""
+    files = write_token_files(_documents(spark, base_dir), work_dir(spark, "tokens"), _tokenizer("word_bpe_49k.json"), end_id=2)
+    return read_token_files(files)
+
+
+def near_vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per vector: its links of cosine 0.93 or more within its label, its group, and whether it stays."""
+    return link_near_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+
+
+def byte_bpe_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: token count, a digest of its byte-level BPE ids, and one of the text decoded from them."""
+    docs = _documents(spark, base_dir).select("doc_id", "text")
+    return encode_documents(docs, _tokenizer("byte_bpe_multi_50k.tiktoken")).drop("text", "ids")

@@ -38,13 +38,14 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Returns one row per input row: the id, `n_bytes`, `n_removed`, `n_spans` (maximal removed
     runs), `kept` (the remaining bytes, binary as a cut can fall inside a character) and its SHA-256
-    `kept_sha256`. Null and empty texts have nothing to remove. Different texts under one id (or a
+    `kept_sha256`, and `row`, the other columns as a struct. Null and empty texts have nothing to remove. Different texts under one id (or a
     null id) are ordered by a hash; identical rows are one document, so neither removes the other.
     """
     keyed = documents_by_key(docs, id_col, text_col)
     found = runs_by_document(repeated_runs(keyed, length, min(PHRASE, length), by_word=False, keep_first=True))
-    cut = in_arrow(packed(keyed).join(found, ["id", "sub"], "left").select("id", "text", "runs"), partial(_cut, length=length),
-                   "id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+    source = packed(documents_by_key(docs, id_col, text_col, with_row=True)).join(found, ["id", "sub"], "left").select("id", "text", "runs", "row")
+    cut = in_arrow(source, partial(_cut, length=length),
+                   f"id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string, row {dict(source.dtypes)['row']}")
     return cut.withColumn("id", F.nullif("id", F.lit(-(1 << 63)))).withColumnRenamed("id", id_col)
 
 
@@ -58,5 +59,5 @@ def _cut(batches, length):
             out.append((len(text), len(text) - len(kept), spans, kept, hashlib.sha256(kept).hexdigest()))
         columns = [pa.array(values, kind) for values, kind in zip(
             zip(*out) if out else [()] * 5, (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()))]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), *columns],
-                                         ["id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), *columns, batch.column("row")],
+                                         ["id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256", "row"])
