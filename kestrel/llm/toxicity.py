@@ -65,28 +65,46 @@ def spell(data: np.ndarray, offsets: np.ndarray) -> Spelling:
     return Spelling(found.first, word, (hashes % np.uint64(BUCKETS)).astype(np.int64), grams)
 
 
+@dataclass
+class Part:
+    """Some labelled texts, end to end."""
+
+    data: np.ndarray
+    offsets: np.ndarray
+    toxic: np.ndarray
+
+
+def _parts(sample: list) -> list[Part]:
+    """Rows (text, toxic) in parts of bounded size."""
+    data, offsets = text_buffers(pa.array([row.text for row in sample], pa.large_string()))
+    toxic = np.array([row.toxic for row in sample], np.int64)
+    return [Part(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo], toxic[lo:hi]) for lo, hi in row_groups(offsets, 1 << 19)]
+
+
 class WordInputs:
     """How much more often toxic texts hold a word or character sequence, as the log of a ratio."""
 
-    def __init__(self, spelling: Spelling, toxic: np.ndarray):
-        self.tables = []
-        row = np.repeat(np.arange(len(toxic)), np.diff(spelling.first))
-        distinct = max(len(spelling.buckets), 1)
-        pairs = _distinct(row * distinct + spelling.word)
-        row, word = pairs // distinct, pairs % distinct
-        self.tables.append(self._odds(row, spelling.buckets[word], toxic))
-        for codes, offsets in spelling.grams:
-            sizes = np.diff(offsets)[word]
-            at = np.repeat(offsets[word] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            self.tables.append(self._odds(np.repeat(row, sizes), codes[at], toxic))
+    def __init__(self, parts: list[Part]):
+        counts = np.zeros((2, 1 + len(GRAMS), BUCKETS), np.int64)  # of other and of toxic texts
+        for part in parts:
+            spelling = spell(part.data, part.offsets)
+            distinct = max(len(spelling.buckets), 1)
+            pairs = _distinct(np.repeat(np.arange(len(part.toxic)), np.diff(spelling.first)) * distinct + spelling.word)
+            row, word = pairs // distinct, pairs % distinct
+            self._count(counts[:, 0], row, spelling.buckets[word], part.toxic)
+            for k, (codes, offsets) in enumerate(spelling.grams, 1):
+                sizes = np.diff(offsets)[word]
+                at = np.repeat(offsets[word] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                self._count(counts[:, k], np.repeat(row, sizes), codes[at], part.toxic)
+        toxic = np.concatenate([part.toxic for part in parts]) if parts else np.zeros(1)
+        share = min(max(toxic.mean(), 0.01), 0.99)
+        self.tables = (np.log(counts[1] / share + 2) - np.log(counts[0] / (1 - share) + 2)).astype(np.float32)
 
     @staticmethod
-    def _odds(row: np.ndarray, bucket: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    def _count(counts: np.ndarray, row: np.ndarray, bucket: np.ndarray, toxic: np.ndarray) -> None:
         once = _distinct(row * BUCKETS + bucket)
-        row, bucket = once // BUCKETS, once % BUCKETS
-        share = min(max(toxic.mean(), 0.01), 0.99)
-        counts = [np.bincount(bucket[toxic[row] == kind], minlength=BUCKETS) for kind in (1, 0)]
-        return (np.log(counts[0] / share + 2) - np.log(counts[1] / (1 - share) + 2)).astype(np.float32)
+        for kind in (0, 1):
+            counts[kind] += np.bincount(once[toxic[once // BUCKETS] == kind] % BUCKETS, minlength=BUCKETS)
 
     def __call__(self, spelling: Spelling) -> np.ndarray:
         """A row of features for each distinct word."""
@@ -216,7 +234,7 @@ class ToxicityModel:
         return np.where(np.isfinite(worst), 1 / (1 + np.exp(-np.clip(worst + self.shift, -700, 700))), 0)
 
 
-def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", most: int = 3000, seed: int = 1) -> ToxicityModel:
+def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", most: int = 2000, seed: int = 1) -> ToxicityModel:
     """Fit a model to at most `most` toxic and `most` other texts, picked by a hash of the text.
 
     Half of them tell how often words occur in toxic texts while the other half trains the network,
@@ -228,33 +246,45 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
               usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("text"), "text").limit(most).collect()]
     rng = np.random.default_rng(seed)
     sample = [sample[k] for k in rng.permutation(len(sample))]
-    toxic = np.array([row.toxic for row in sample], np.int64)
-    halves = []
-    for rows in (range(0, len(sample), 2), range(1, len(sample), 2)):
-        data, offsets = text_buffers(pa.array([sample[k].text for k in rows], pa.large_string()))
-        halves.append((spell(data, offsets), toxic[list(rows)], data, offsets))
-    model = ToxicityModel(WordInputs(halves[0][0], halves[0][1]), Network(seed), shift=-5.0)
-    spelling, target, data, offsets = halves[1]
-    if not len(set(target.tolist())) == 2:
+    counted, seen = _parts(sample[::2]), _parts(sample[1::2])
+    model = ToxicityModel(WordInputs(counted), Network(seed), shift=-5.0)
+    if len({row.toxic for row in sample[1::2]}) < 2:
         return model
-    inputs = model.inputs(spelling)
-    text, at = windows(spelling.first)
-    steps = np.where(at >= 0, spelling.word[at], -1)
-    evidence = np.where(at >= 0, inputs[:, [0, 1, 3, 5, 7]].mean(axis=1)[spelling.word[at]], -9).max(axis=1)
+    chosen = [_telling_windows(part, model.inputs, rng) for part in seen]
+    before = np.cumsum([0, *(len(part.toxic) for part in seen)])
+    text = np.concatenate([text + first for (text, _, _), first in zip(chosen, before)])
+    inputs = np.concatenate([inputs for _, inputs, _ in chosen]).reshape(-1, FEATURES)
+    there = np.concatenate([there for _, _, there in chosen])
+    steps = np.where(there, np.arange(there.size).reshape(there.shape), -1)
+    target = np.concatenate([part.toxic for part in seen])
+    worst = np.append(True, text[1:] != text[:-1])  # the first of each text has the most evidence
     for updates in (200, 200):
-        order = np.lexsort((-evidence, text))
-        worst = order[np.append(True, text[order][1:] != text[order][:-1])]  # of each text
-        others = np.flatnonzero(target[text] == 0)
-        chosen = np.concatenate([worst, rng.choice(others, min(len(others), 2 * len(worst)), replace=False)])
-        model.network.train(inputs, steps[chosen], target[text[chosen]].astype(np.float32), updates, rng)
-        evidence = np.concatenate([model.network.forward(inputs, steps[lo:lo + 4096]) for lo in range(0, len(steps), 4096)])
+        use = worst | (target[text] == 0)
+        model.network.train(inputs, steps[use], target[text[use]].astype(np.float32), updates, rng)
+        odds = np.concatenate([model.network.forward(inputs, steps[lo:lo + 2048]) for lo in range(0, len(steps), 2048)])
+        order = np.lexsort((-odds, text))
+        worst = np.zeros(len(text), bool)
+        worst[order[np.append(True, text[order][1:] != text[order][:-1])]] = True
     model.shift = 0.0
-    model.shift = _border(model.scores(data, offsets), target)
-    data, offsets = text_buffers(pa.array([row.text for row in sample], pa.large_string()))
-    model.inputs = WordInputs(spell(data, offsets), toxic)
+    model.shift = _border(np.concatenate([model.scores(part.data, part.offsets) for part in seen]), target)
+    model.inputs = WordInputs(counted + seen)
     return model
 
 
+def _telling_windows(part: Part, word_inputs: WordInputs, rng: np.random.Generator, most: int = 4, more: int = 2):
+    """Of each text the windows with the most toxic words and a few others: (text, inputs, steps in use)."""
+    spelling = spell(part.data, part.offsets)
+    text, at = windows(spelling.first)
+    inputs = word_inputs(spelling)
+    evidence = np.where(at >= 0, inputs[:, [0, 1, 3, 5, 7]].mean(axis=1)[spelling.word[at]], -9).max(axis=1)
+    order = np.lexsort((-evidence, text))
+    rank = np.arange(len(order)) - np.searchsorted(text, text)  # order keeps the texts in place
+    sizes = np.bincount(text, minlength=len(part.toxic))[text]
+    order = order[(rank < most) | (rng.random(len(order)) < more / sizes)]
+    there = at[order] >= 0
+    return text[order], inputs[spelling.word[at[order]]], there
+
+
 def _border(scores: np.ndarray, target: np.ndarray) -> float:
     """What to add to log-odds so that the cut with the fewest errors, clean texts counting double, scores 0.3."""
     odds = np.log(np.maximum(scores, 1e-300)) - np.log(np.maximum(1 - scores, 1e-16))
