@@ -58,6 +58,10 @@ def packed(docs: DataFrame) -> DataFrame:
     return in_arrow(docs, _pack, fields)
 
 
+def squeezed(data: bytes) -> bytes:
+    return zstandard.compress(data, 3)
+
+
 def _pack(batches):
     squeeze = zstandard.ZstdCompressor(level=3).compress
     for batch in batches:

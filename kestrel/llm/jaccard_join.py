@@ -22,12 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import column, documents_by_key, in_arrow, packed, record_batches, task_count, unpacked, whole_partition, written
+from kestrel.llm.common import column, documents_by_key, in_arrow, packed, record_batches, squeezed, task_count, unpacked, whole_partition, written
 from kestrel.llm.components import connected
 from kestrel.llm.fingerprints import LOWER, Hasher, byte_symbols, mix, row_groups, text_buffers, words
 
-#: Counters of the n-gram frequencies.
-CELLS = 1 << 16
+#: Counters of the n-gram frequencies, and how many travel together.
+CELLS = 1 << 20
+STRIPE = 1 << 14
 
 #: Set members that one side of a join in a task may hold.
 BLOCK = 400_000
@@ -65,13 +66,14 @@ def near_copies(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str = "d
     is the smallest of all, and a null component stands for it.
     """
     keyed = documents_by_key(docs, id_col, text_col)
-    scanned = written(in_arrow(keyed, partial(_sets, n=n), "id long, sub int, size int, high long, low long, cell int, count long"), "sets")
-    sets = scanned.where("cell is null")
+    scanned = written(in_arrow(keyed, partial(_sets, n=n), "id long, sub int, size int, high long, low long, stripe int, counts binary"), "sets")
+    sets = scanned.where("stripe is null")
     every = sets.where("size > 0").groupBy("high", "low").agg(F.min(F.struct("id", "sub")).alias("first"), F.first("size").alias("size"))
     chosen = written(every.select("high", "low", "first.id", "first.sub", "size"), "chosen")
+    stripes = scanned.where("stripe is not null").select("stripe", "counts").repartition("stripe").sortWithinPartitions("stripe")
     frequency = np.zeros(CELLS, np.int64)
-    for row in scanned.where("cell is not null").groupBy("cell").agg(F.sum("count").alias("count")).collect():  # at most CELLS rows
-        frequency[row.cell] = row["count"]
+    for row in in_arrow(stripes, _sum_stripes, "stripe int, counts binary").collect():  # CELLS / STRIPE rows
+        frequency[row.stripe * STRIPE:][:STRIPE] = np.frombuffer(row.counts, np.int64)
     frequencies = docs.sparkSession.sparkContext.broadcast(frequency)
 
     keys = in_arrow(keyed, partial(_rare_ngrams, n=n, percent=percent, frequencies=frequencies), "key long, high long, low long")
@@ -112,16 +114,25 @@ def _scan(batches, n):
 def _sets(batches, n):
     frequency = np.zeros(CELLS, np.int64)
     for batch, lo, members, edges, high, low in _scan(batches, n):
-        frequency += np.bincount((members % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+        np.add.at(frequency, (members % np.uint64(CELLS)).astype(np.int64), 1)
         rows = len(high)
         yield pa.RecordBatch.from_arrays(
             [batch.column("id").slice(lo, rows), batch.column("sub").slice(lo, rows), pa.array(np.diff(edges), pa.int32()),
-             pa.array(high), pa.array(low), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.int64())],
-            ["id", "sub", "size", "high", "low", "cell", "count"])
-    cells = np.flatnonzero(frequency)
-    long, short = pa.nulls(len(cells), pa.int64()), pa.nulls(len(cells), pa.int32())
-    yield from record_batches({"id": long, "sub": short, "size": short, "high": long, "low": long,
-                               "cell": cells.astype(np.int32), "count": frequency[cells]})
+             pa.array(high), pa.array(low), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())],
+            ["id", "sub", "size", "high", "low", "stripe", "counts"])
+    stripes = range(CELLS // STRIPE)
+    long, short = pa.nulls(len(stripes), pa.int64()), pa.nulls(len(stripes), pa.int32())
+    yield from record_batches({"id": long, "sub": short, "size": short, "high": long, "low": long, "stripe": pa.array(stripes, pa.int32()),
+                               "counts": pa.array([squeezed(part.astype("<u4").tobytes()) for part in frequency.reshape(-1, STRIPE)], pa.binary())})
+
+
+def _sum_stripes(batches):
+    for stripe in _groups(batches, ["stripe"]):
+        total = np.zeros(STRIPE, np.int64)
+        for chunk in stripe.column("counts").chunks:
+            for counts in unpacked(chunk):
+                total += np.frombuffer(counts, "<u4")
+        yield pa.RecordBatch.from_arrays([stripe.column("stripe").chunk(0)[:1], pa.array([total.tobytes()], pa.binary())], ["stripe", "counts"])
 
 
 def _rare_ngrams(batches, n, percent, frequencies):
