@@ -86,8 +86,9 @@ class ByteBpe:
         parts = self.split(text)
         if len(self.remembered) > REMEMBERED:
             self.remembered.clear()
-        for part in set(parts) - self.remembered.keys():
-            self.remembered[part] = self.encode_part(part)
+        for part in set(parts):
+            if part not in self.remembered:
+                self.remembered[part] = self.encode_part(part)
         return list(chain.from_iterable(map(self.remembered.__getitem__, parts)))
 
     def decode(self, ids: Iterable[int]) -> bytes:

@@ -29,7 +29,7 @@ class TextEncoder:
         pieces = [first, *[" " + piece for piece in rest]]
         if len(self.remembered) > REMEMBERED:
             self.remembered.clear()
-        missing = list(set(pieces) - self.remembered.keys())
+        missing = [piece for piece in set(pieces) if piece not in self.remembered]
         for piece, coded in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False) if missing else ()):
             self.remembered[piece] = np.array(coded.ids, "<u4").tobytes()
         return np.frombuffer(b"".join(map(self.remembered.__getitem__, pieces)), "<u4")
