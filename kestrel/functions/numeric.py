@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits: the accepted form of an integer field.
-LONG_PATTERN = "^[+-]?[0-9]+$"
+# The patterns end in \z, as $ also matches before a final line break.
+LONG_PATTERN = r"^[+-]?[0-9]+\z"
 # Digits with optional sign, decimal point and exponent: the accepted form of a decimal field.
-DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -20,7 +20,7 @@ def _col(c: Column | str) -> Column:
 
 def jvm_trim(c: Column | str) -> Column:
     """Remove leading and trailing characters U+0000 to U+0020."""
-    return F.regexp_replace(_col(c), f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+$", "")
+    return F.regexp_replace(_col(c), rf"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+\z", "")
 
 
 def jvm_split_fields(c: Column | str, sep: str = ",") -> Column:
@@ -31,7 +31,7 @@ def jvm_split_fields(c: Column | str, sep: str = ",") -> Column:
     """
     s = _col(c)
     quoted = "\\" + sep if sep in ".$^|?*+()[]{}\\" else sep
-    stripped = F.regexp_replace(s, f"(?:{quoted})+$", "")
+    stripped = F.regexp_replace(s, rf"(?:{quoted})+\z", "")
     return (F.when(s == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, quoted, -1)))

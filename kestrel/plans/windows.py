@@ -126,13 +126,9 @@ def sliding_window_min_trimmed(spark: SparkSession, base_dir: str, size: int = 1
 def chained_windows(spark: SparkSession, base_dir: str, size: int = 15, slide: int = 5) -> DataFrame:
     """Re-window the final 5 s window results into 15 s windows sliding every 5 s."""
     first, _ = tumbling_windows_with_late_output(readings(spark, base_dir))
-    # A first-stage result carries the time of its window's last instant.
-    stage = first.select("id", "max_timestamp", "min_temperature",
-                         (F.col("window_end") * 1_000_000 - 1).alias("_end_us"))
-    second = stage.withColumn(
-        "window_start",
-        F.explode(W.sliding_starts(F.col("_end_us"), size * 1_000_000, slide * 1_000_000)))
-    second = second.withColumn("window_start", (F.col("window_start") / 1_000_000).cast("bigint"))
+    # A first-stage result carries the time of its window's last instant, which lies in its last second.
+    stage = first.select("id", "max_timestamp", "min_temperature", (F.col("window_end") - 1).alias("_last"))
+    second = stage.withColumn("window_start", F.explode(W.sliding_starts(F.col("_last"), size, slide)))
     return second.groupBy("id", "window_start").agg(
         F.max("max_timestamp").alias("max_timestamp"),
         F.min("min_temperature").alias("min_temperature"),

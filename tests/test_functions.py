@@ -82,3 +82,13 @@ def test_json_field_types(spark):
         "p", json_field_type("p", "v").alias("t"), json_field_string("p", "v").alias("s")).collect()
     for r in out:
         assert (r["t"], r["s"]) == cases[r["p"]], r["p"]
+
+
+def test_line_breaks_at_the_end_of_fields(spark):
+    from kestrel.functions.numeric import decimal_text_to_double, long_text_to_long
+    from kestrel.functions.text import jvm_split_fields, jvm_trim, space_tokens
+
+    row = spark.createDataFrame([("1593936101\r", "36.5\n", "a,1,2,,\r", "word  \r", "x \u0085")], "a string, b string, c string, d string, e string").select(
+        long_text_to_long("a").alias("a"), decimal_text_to_double("b").alias("b"), jvm_split_fields("c").alias("c"),
+        space_tokens("d").alias("d"), jvm_trim("e").alias("e")).first()
+    assert tuple(row) == (None, None, ["a", "1", "2", "", "\r"], ["word", "", "\r"], "x \u0085")
