@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -13,26 +15,63 @@ REMEMBERED = 400_000
 
 #: A single space between two other characters: no tokenizer of words or bytes merges across it.
 _GAP = re.compile(r"(?<=\S) (?=\S)")
+_WIDE_GAP = re.compile(r"\s\s")
+
+#: Letters that are one character however a text is normalised, and a word of them with what stands around it.
+_LETTERS = "".join(map(chr, [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)]))
+_WORD = re.compile(f"(\n?)([{_LETTERS}]+)([.,;:!?]*)")
 
 
 class TextEncoder:
-    """Encodes texts piece by piece; the ids are those of encoding each text whole, without special tokens."""
+    """Encodes texts piece by piece; the ids are those of encoding each text whole, without special tokens.
+
+    Plain words go straight to the tokenizer's model, as its preparation of a text costs several times
+    more than the merging; everything else takes the whole way.
+    """
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task for every core already
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.remembered: dict[str, bytes] = {}
+        self.model, self.normalizer = self.tokenizer.model, self.tokenizer.normalizer
+        prepare = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = str.maketrans({letter: prepare(letter)[0][0] for letter in _LETTERS})
+        self.gap = prepare(" a")[0][0][:-1]  # what the space before a word becomes
+        self.remembered: dict[str, bytes] = {}  # by piece; each has a space before it, or starts with a line break
+        self.marks: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str) -> np.ndarray:
         """The ids as unsigned 32-bit integers."""
-        first, *rest = _GAP.split(text)
-        pieces = [first, *[" " + piece for piece in rest]]
+        first, *pieces = _GAP.split(text) if _WIDE_GAP.search(text) else text.replace("\n", " \n").split(" ")
         if len(self.remembered) > REMEMBERED:
             self.remembered.clear()
-        missing = [piece for piece in set(pieces) if piece not in self.remembered]
-        for piece, coded in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False) if missing else ()):
-            self.remembered[piece] = np.array(coded.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.remembered.__getitem__, pieces)), "<u4")
+            self.marks = {"": b""}
+        missing = set(pieces).difference(self.remembered)
+        if missing:
+            self._learn(missing)
+        return np.frombuffer(b"".join([*self._whole([first]), *map(self.remembered.__getitem__, pieces)]), "<u4")
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [_bytes(coded.ids) for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: set[str]) -> None:
+        plain = [word for word in map(_WORD.fullmatch, pieces) if word]
+        if plain:
+            words = " ".join([word[2] for word in plain])
+            words = self.normalizer.normalize_str(words) if self.normalizer else words
+            for word, prepared in zip(plain, words.translate(self.letters).split(" "), strict=True):
+                before, after = word[1], word[3]
+                for mark in (before, after):
+                    if mark not in self.marks:
+                        self.marks[mark], = self._whole([mark])
+                ids = [token.id for token in self.model.tokenize(prepared if before else self.gap + prepared)]
+                self.remembered[word[0]] = self.marks[before] + _bytes(ids) + self.marks[after]
+        other = list(pieces.difference([word[0] for word in plain]))
+        self.remembered.update(zip(other, self._whole([piece if piece[:1] == "\n" else " " + piece for piece in other])))
+
+
+def _bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
