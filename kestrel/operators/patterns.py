@@ -68,7 +68,12 @@ class Pattern:
         return self._add(name, cond, "not_followed_by")
 
     def followed_by_group(self, group: Pattern) -> Pattern:
-        """Use a sub-pattern as one step: its first step follows (relaxed), the rest keep theirs."""
+        """Use a sub-pattern as one step: its first step follows (relaxed), the rest keep theirs.
+
+        Only the whole pattern can have a time limit; a group with one of its own is refused.
+        """
+        if group.within_seconds is not None:
+            raise ValueError("a group cannot have its own time limit")
         first, *rest = group.steps
         out = self._add(first.name, first.cond, "followed_by")
         for st in rest:

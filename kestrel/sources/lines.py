@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -27,11 +31,19 @@ def csv_table(spark: SparkSession, path: str, schema: StructType | str, name: st
               streaming: bool = False) -> DataFrame:
     """A headerless CSV file read with a declared schema, optionally registered as a named view.
 
-    Nothing is inferred from the data. Rows that do not fit the schema are
-    dropped (``mode=DROPMALFORMED``); blank lines are skipped.
+    Nothing is inferred from the data. Fields beyond the schema are ignored and empty fields are
+    null. Rows with fewer fields, or with one that is not of its type, are dropped; blank lines are
+    skipped.
     """
+    declared = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    as_text = StructType([StructField(f.name, StringType()) for f in declared] + [StructField("_odd_line", StringType())])
     reader = spark.readStream if streaming else spark.read
-    df = reader.schema(schema).option("header", "false").option("mode", "DROPMALFORMED").csv(path)
+    fields = (reader.schema(as_text).option("header", "false").option("mode", "PERMISSIVE")
+              .option("columnNameOfCorruptRecord", "_odd_line").csv(path))
+    long_enough = F.col("_odd_line").isNull() | (F.size(F.split("_odd_line", ",")) > len(declared))
+    fits = [F.col(f"`{f.name}`").isNull() | F.col(f"`{f.name}`").try_cast(f.dataType).isNotNull() for f in declared]
+    df = fields.where(reduce(and_, fits, long_enough)).select(
+        *[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in declared])
     if name:
         df.createOrReplaceTempView(name)
     return df

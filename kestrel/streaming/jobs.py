@@ -82,11 +82,15 @@ def file_table_stream(spark: SparkSession, base_dir: str, table: str, schema: st
     return reader.parquet(path)
 
 
-def replay_custom_source(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
-    """Serve the stored lines through the custom replay source by ``seq`` ranges."""
-    paths = new_paths(spark, "replay-source")
+def replay_custom_source(spark: SparkSession, base_dir: str, batches: int = 4,
+                         paths: StreamPaths | None = None, until: int | None = None) -> DataFrame:
+    """Serve the stored lines through the custom replay source by ``seq`` ranges.
+
+    The ``paths`` of an earlier run resume it; ``until`` is the last ``seq`` served.
+    """
+    paths = paths or new_paths(spark, "replay-source")
     stream = replay_stream(spark, base_dir, "reading_lines", paths, "seq",
-                           ("seq", "arrival_ts", "line"), batches=batches)
+                           ("seq", "arrival_ts", "line"), batches=batches, until=until)
     return run_to_parquet(stream.writeStream.outputMode("append"), paths, spark)
 
 
@@ -102,11 +106,15 @@ def collection_stream(spark: SparkSession, records: list, schema: str, folder: s
 
 
 def csv_table_append_stream(spark: SparkSession, base_dir: str, table_name: str = "sensor_csv",
-                            batches: int = 4) -> DataFrame:
+                            batches: int = 4, paths: StreamPaths | None = None,
+                            until: int | None = None) -> DataFrame:
     """Register the headerless sensor CSV feed as a named table with a declared schema and
-    stream it out as appended rows (seq, id, timestamp, temperature)."""
-    paths = new_paths(spark, "csv-table")
-    lines = replay_stream(spark, base_dir, "reading_lines", paths, "seq", ("seq", "line"), batches=batches)
+    stream it out as appended rows (seq, id, timestamp, temperature).
+
+    The ``paths`` of an earlier run resume it; ``until`` is the last ``seq`` served.
+    """
+    paths = paths or new_paths(spark, "csv-table")
+    lines = replay_stream(spark, base_dir, "reading_lines", paths, "seq", ("seq", "line"), batches=batches, until=until)
     typed = _valid_readings(lines)
     declared = typed.select("seq", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in READING_SCHEMA])
     declared.createOrReplaceTempView(table_name)
@@ -116,39 +124,63 @@ def csv_table_append_stream(spark: SparkSession, base_dir: str, table_name: str
 # ---------------------------------------------------------------- topic
 
 def _topic_stream(spark: SparkSession, base_dir: str, paths: StreamPaths, batches: int,
-                  bootstrap_servers: str | None = None, topic: str = "sensor",
+                  bootstrap_servers: str | None, topic: str, until: int | None,
                   group_id: str = "kestrel-sensor") -> DataFrame:
-    """Topic records: a live subscription when ``bootstrap_servers`` is given (from the latest
+    """Records of one topic: a live subscription when ``bootstrap_servers`` is given (from the latest
     offsets, under consumer group ``group_id``), else the stored topic replayed in broker-time order."""
     if bootstrap_servers:
-        return kafka_topic_stream(spark, bootstrap_servers, topic, group_id, "latest")
-    return replay_stream(spark, base_dir, "sensor_topic", paths, "timestamp", batches=batches)
+        records = kafka_topic_stream(spark, bootstrap_servers, topic, group_id, "latest")
+    else:
+        records = replay_stream(spark, base_dir, "sensor_topic", paths, "timestamp", batches=batches, until=until)
+    return records.where(F.col("topic") == topic)
 
 
-def _dedup_records(records: DataFrame, topic: str, redelivery_window: str) -> DataFrame:
-    return (records.where(F.col("topic") == topic)
-            .withWatermark("timestamp", redelivery_window)
-            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+def new_records(batch: DataFrame, batch_id: int, tables: list[str]) -> DataFrame:
+    """One row for each (partition, offset) of the batch that no earlier batch wrote to ``tables``.
+
+    A record counts as new however late it comes, and a copy as a copy however much later. Only stored
+    files that overlap the batch's offsets are read back, and of them only the two key columns.
+    """
+    fresh = batch.dropDuplicates(["partition", "offset"])
+    if batch_id == 0:
+        return fresh
+    first, last = batch.agg(F.min("offset"), F.max("offset")).first()
+    for table in tables if first is not None else ():
+        stored = batch.sparkSession.read.schema("partition int, offset long, batch_id long").parquet(table)
+        known = stored.where((F.col("batch_id") < batch_id) & F.col("offset").between(first, last))
+        fresh = fresh.join(known, ["partition", "offset"], "left_anti")
+    return fresh
+
+
+def topic_sensor_source(spark: SparkSession, base_dir: str, topic: str = "sensor", batches: int = 4,
+                        bootstrap_servers: str | None = None, paths: StreamPaths | None = None,
+                        until: int | None = None) -> DataFrame:
+    """Consume topic ``sensor`` as text key/value records, one per (partition, offset).
+
+    The ``paths`` of an earlier run resume it; ``until`` ends the replay at a broker time (epoch microseconds).
+    """
+    paths = paths or new_paths(spark, "topic-source")
+    records = decoded_records(_topic_stream(spark, base_dir, paths, batches, bootstrap_servers, topic, until))
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        new_records(batch, batch_id, [paths.output]).write.mode("overwrite").parquet(f"{paths.output}/batch_id={batch_id}")
+        batch.unpersist()
 
-def topic_sensor_source(spark: SparkSession, base_dir: str, topic: str = "sensor",
-                        redelivery_window: str = "1 hour", batches: int = 4,
-                        bootstrap_servers: str | None = None) -> DataFrame:
-    """Consume topic ``sensor`` as text key/value records, one per (partition, offset)."""
-    paths = new_paths(spark, "topic-source")
-    records = _dedup_records(_topic_stream(spark, base_dir, paths, batches, bootstrap_servers, topic),
-                             topic, redelivery_window)
-    return run_to_parquet(decoded_records(records).writeStream.outputMode("append"), paths, spark)
+    run_foreach_batch(records.writeStream.foreachBatch(write_batch), paths, spark=spark)
+    return spark.read.parquet(paths.output).drop("batch_id")
 
 
-def topic_readings_dedup_ingest(spark: SparkSession, base_dir: str, topic: str = "sensor",
-                                redelivery_window: str = "1 hour", batches: int = 4,
-                                bootstrap_servers: str | None = None) -> DataFrame:
+def topic_readings_dedup_ingest(spark: SparkSession, base_dir: str, topic: str = "sensor", batches: int = 4,
+                                bootstrap_servers: str | None = None, paths: StreamPaths | None = None,
+                                until: int | None = None) -> DataFrame:
     """Ingest the topic into a typed readings table, dropping redeliveries and quarantining
-    values that are null, empty, not UTF-8 or unparseable (kept with their raw bytes)."""
-    paths = new_paths(spark, "topic-ingest")
-    records = _dedup_records(_topic_stream(spark, base_dir, paths, batches, bootstrap_servers, topic),
-                             topic, redelivery_window)
+    values that are null, empty, not UTF-8 or unparseable (kept with their raw bytes).
+
+    The ``paths`` of an earlier run resume it; ``until`` ends the replay at a broker time (epoch microseconds).
+    """
+    paths = paths or new_paths(spark, "topic-ingest")
+    records = _topic_stream(spark, base_dir, paths, batches, bootstrap_servers, topic, until)
     rid, ms, temp = topic_reading_fields(strict_utf8_text("value"))
     event_time = millis_to_timestamp(ms)
     typed = records.select("partition", "offset", "value", rid.alias("id"), event_time.alias("event_time"),
@@ -157,10 +189,12 @@ def topic_readings_dedup_ingest(spark: SparkSession, base_dir: str, topic: str =
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        fresh = new_records(batch, batch_id, [readings_root, quarantine_root]).persist()
         ok = F.col("event_time").isNotNull()
-        batch.where(ok).drop("value").write.mode("overwrite").parquet(f"{readings_root}/batch_id={batch_id}")
-        batch.where(~ok).select("partition", "offset", F.col("value").alias("raw"), "broker_time") \
+        fresh.where(ok).drop("value").write.mode("overwrite").parquet(f"{readings_root}/batch_id={batch_id}")
+        fresh.where(~ok).select("partition", "offset", F.col("value").alias("raw"), "broker_time") \
             .write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
+        fresh.unpersist()
         batch.unpersist()
 
     run_foreach_batch(typed.writeStream.foreachBatch(write_batch), paths, spark=spark)
@@ -226,10 +260,12 @@ def stream_table_sql_view(spark: SparkSession, base_dir: str, view: str = "senso
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Each batch writes a full new version; a retried batch rewrites its own.
+        batch.persist()
         previous = _latest_version(table_root, below=batch_id)
         current = None if previous is None else spark.read.parquet(f"{table_root}/v={previous}")
         merged = batch if current is None else current.join(batch.select("id"), "id", "left_anti").unionByName(batch)
         merged.write.mode("overwrite").parquet(f"{table_root}/v={batch_id}")
+        batch.unpersist()
 
     run_foreach_batch(stats.writeStream.outputMode("update").foreachBatch(upsert), paths, spark=spark)
     latest = _latest_version(table_root)

@@ -9,6 +9,7 @@ retries and restarts; the checkpoint holds source offsets and operator state.
 
 from __future__ import annotations
 
+import math
 import time
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,11 @@ from kestrel.sources.replay import SOURCE_NAME, register_replay_source
 from kestrel.sources.tables import table_path
 
 
+#: Stored bytes that one micro-batch of a replay, and one task in it, should read at most.
+BATCH_BYTES = 8 << 30
+TASK_BYTES = 32 << 20
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Where one streaming job keeps its output, checkpoint and source progress."""
@@ -48,16 +54,27 @@ def new_paths(spark: SparkSession, name: str) -> StreamPaths:
     return StreamPaths(work_dir(spark, name))
 
 
+def replay_splits(size: int, batches: int, partitions: int) -> tuple[int, int]:
+    """(micro-batches, tasks in each) for a table of ``size`` bytes: the given numbers, more where either would be too large."""
+    batches = max(batches, math.ceil(size / BATCH_BYTES))
+    return batches, max(partitions, math.ceil(size / batches / TASK_BYTES))
+
+
 def replay_stream(spark: SparkSession, base_dir: str, table: str, paths: StreamPaths,
                   order: str = "seq", columns: tuple[str, ...] | None = None,
                   batches: int = 4, partitions: int = 4, end_marker: dict | None = None,
                   until: int | None = None) -> DataFrame:
-    """A stored table replayed as a stream in order of ``order``, ``batches`` ranges long.
+    """A stored table replayed as a stream in order of ``order``, at least ``batches`` ranges long.
+
+    Large tables get more ranges and tasks, so that neither grows with the table.
 
     ``end_marker`` (column values) is served once after the last stored row;
     ``until`` stops the replay at that order value (what has arrived so far).
     """
     register_replay_source(spark)
+    stored = spark.read.parquet(table_path(base_dir, table))
+    size = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    batches, partitions = replay_splits(size, batches, partitions)
     reader = (spark.readStream.format(SOURCE_NAME)
               .option("path", table_path(base_dir, table))
               .option("orderColumn", order)
@@ -79,15 +96,14 @@ def _uri(path: str) -> str:
     return path if "://" in path else f"file://{path}"
 
 
-def drain(query: StreamingQuery, settle_seconds: float = 0.5, timeout_seconds: float = 600.0) -> None:
+def drain(query: StreamingQuery, settle_seconds: float = 0.5) -> None:
     """Process everything available, let trailing no-data batches run, then stop."""
-    deadline = time.time() + timeout_seconds
     try:
         query.processAllAvailable()
         last = query.lastProgress["batchId"] if query.lastProgress else -1
         quiet = 0
         # Two quiet checks in a row: no new batch and no trigger running.
-        while time.time() < deadline and quiet < 2:
+        while quiet < 2:
             time.sleep(settle_seconds)
             if query.exception() is not None:
                 raise query.exception()

@@ -43,3 +43,10 @@ def test_text_and_csv_sources(spark):
     assert text_lines(spark, path).count() == 18
     table = csv_table(spark, path, "id string, timestamp long, temperature double", name="sensor_csv")
     assert spark.table("sensor_csv").count() == 17 == table.count()
+
+
+def test_csv_rows_with_more_fields_stay(spark, tmp_path):
+    path = tmp_path / "readings.csv"
+    path.write_text("a,1,2.5\nb,2,3.0,ok\n\nc,x,1.0\nd,4\ne,,5.0\n")
+    table = csv_table(spark, str(path), "id string, timestamp long, temperature double")
+    assert sorted(map(tuple, table.collect())) == [("a", 1, 2.5), ("b", 2, 3.0), ("e", None, 5.0)]

@@ -8,7 +8,7 @@ import pytest
 from compare import diff_frames
 from kestrel.plans import keyed, rows, text
 from kestrel.streaming import jobs
-from kestrel.streaming.runner import new_paths
+from kestrel.streaming.runner import BATCH_BYTES, TASK_BYTES, new_paths, replay_splits
 
 
 @pytest.fixture(scope="module")
@@ -130,3 +130,30 @@ def test_word_count_stream_resumes_after_stop(spark, small):
     final = jobs.streaming_word_count(spark, small, batches=3, paths=paths).toPandas()
     assert 0 < first < len(final)
     assert diff_frames(final, text.running_word_count(spark, small).toPandas()) is None
+
+
+def test_replay_grows_in_splits_not_in_split_size():
+    assert replay_splits(1 << 20, 4, 4) == (4, 4)
+    batches, tasks = replay_splits(100 << 40, 4, 4)
+    assert (100 << 40) / batches <= BATCH_BYTES and (100 << 40) / batches / tasks <= TASK_BYTES
+    assert replay_splits(200 << 40, 4, 4) == (2 * batches, tasks)
+
+
+@pytest.mark.parametrize("job, table, order", [
+    (jobs.replay_custom_source, "reading_lines", "seq"), (jobs.csv_table_append_stream, "reading_lines", "seq"),
+    (jobs.topic_sensor_source, "sensor_topic", "timestamp"), (jobs.topic_readings_dedup_ingest, "sensor_topic", "timestamp")])
+def test_sources_resume_after_stop(spark, small, job, table, order):
+    values = pq.read_table(os.path.join(small, f"{table}.parquet"), columns=[order])[order].cast("int64").to_pylist()
+    paths = new_paths(spark, "source-restart")
+    first = job(spark, small, batches=2, paths=paths, until=sorted(values)[len(values) // 2]).count()
+    final = job(spark, small, batches=2, paths=paths).toPandas()
+    assert 0 < first < len(final)
+    assert diff_frames(final, job(spark, small, batches=1).toPandas()) is None
+
+
+def test_topic_keeps_late_records_and_drops_late_copies(spark, tmp_path):
+    table = str(tmp_path / "records")
+    rows_of = lambda *keys: spark.createDataFrame(keys, "partition int, offset long, hour int")
+    jobs.new_records(rows_of((0, 5, 9), (0, 6, 9)), 0, [table]).write.parquet(f"{table}/batch_id=0")
+    late = jobs.new_records(rows_of((0, 4, 6), (0, 5, 20), (1, 5, 9), (1, 5, 9)), 1, [table])
+    assert sorted(map(tuple, late.collect())) == [(0, 4, 6), (1, 5, 9)]
