@@ -6,7 +6,10 @@
    any order that both follow. Rare n-grams come first here, by counts over all documents in a table
    of fixed size, so common lines bring nobody together. The sets that share such a member form a
    region, named by one of them.
-3. Regions are joined in the metric space of Jaccard distances: pivots create Voronoi regions, sets
+3. Sets also have sketches: bitmaps of their members' parity, whose Hamming distance is never above the
+   number of members by which two sets differ. What has no partner within reach by size and sketch
+   leaves its region, so only texts that may have a near-copy travel.
+4. Regions are joined in the metric space of Jaccard distances: pivots create Voronoi regions, sets
    within the triangle-inequality window of a boundary are replicated across it, and each region is
    joined the same way. A region beyond the size of a task is split into blocks, and all pairs of
    blocks are joined.
@@ -33,6 +36,9 @@ STRIPE = 1 << 14
 #: Set members that one side of a join in a task may hold.
 BLOCK = 400_000
 
+#: Rows of a region with which a sketch is compared; beyond that the exact join decides.
+COMPARED = 2000
+
 #: Sets joined without further pivots, and pivots of a region.
 SMALL, PIVOTS = 48, 6
 
@@ -57,6 +63,21 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarra
     return hashes[new], np.searchsorted(row[new], np.arange(len(sizes) + 1))
 
 
+def sketches(members: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A bitmap for each set: a bit is the parity of the members that fall on it.
+
+    It has a bit or more for each member, in a power of two of 64-bit words, at least two.
+    """
+    sizes = np.diff(offsets)
+    width = 1 << np.ceil(np.log2(np.maximum(sizes, 128) / 64)).astype(np.int64)
+    ends = np.cumsum(width)
+    bit = (members >> np.uint64(20)).astype(np.int64) & np.repeat(64 * width - 1, sizes)
+    parity = np.bincount(np.repeat(64 * (ends - width), sizes) + bit, minlength=64 * width.sum()) & 1
+    data = np.packbits(parity.astype(np.uint8), bitorder="little")
+    places = np.append(0, 8 * ends).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(places), pa.py_buffer(data)])
+
+
 def near_copies(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Link documents whose word n-gram sets have 100 |A and B| >= percent |A or B|.
 
@@ -66,10 +87,10 @@ def near_copies(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str = "d
     is the smallest of all, and a null component stands for it.
     """
     keyed = documents_by_key(docs, id_col, text_col)
-    scanned = written(in_arrow(keyed, partial(_sets, n=n), "id long, sub int, size int, high long, low long, stripe int, counts binary"), "sets")
+    scanned = written(in_arrow(keyed, partial(_sets, n=n), "id long, sub int, size int, high long, low long, sketch binary, stripe int, counts binary"), "sets")
     sets = scanned.where("stripe is null")
-    every = sets.where("size > 0").groupBy("high", "low").agg(F.min(F.struct("id", "sub")).alias("first"), F.first("size").alias("size"))
-    chosen = written(every.select("high", "low", "first.id", "first.sub", "size"), "chosen")
+    every = sets.where("size > 0").groupBy("high", "low").agg(F.min(F.struct("id", "sub", "size", "sketch")).alias("first"))
+    chosen = written(every.select("high", "low", "first.*"), "chosen")
     stripes = scanned.where("stripe is not null").select("stripe", "counts").repartition("stripe").sortWithinPartitions("stripe")
     frequency = np.zeros(CELLS, np.int64)
     for row in in_arrow(stripes, _sum_stripes, "stripe int, counts binary").collect():  # CELLS / STRIPE rows
@@ -87,8 +108,10 @@ def near_copies(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str = "d
     regions = placed.groupBy("pivot").agg(F.count("*").alias("sets"), F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
     rows = placed.join(regions.where("sets > 1"), "pivot").withColumn("block", F.pmod("high", "blocks").cast("int"))
     tiles = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "id", "sub", "pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    texts = packed(keyed).dropDuplicates(["id", "sub"]).join(tiles, ["id", "sub"])
+        "id", "sub", "size", "sketch", "pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    within_reach = in_arrow(tiles.repartition(task_count(docs), "pivot", "i", "j"), partial(_within_reach, percent=percent),
+                            "id long, sub int, pivot long, i int, j int")
+    texts = packed(keyed).dropDuplicates(["id", "sub"]).join(written(within_reach, "within-reach"), ["id", "sub"])
     grouped = texts.repartition(task_count(docs), "pivot", "i", "j").sortWithinPartitions("pivot", "i", "j", "id")
     links = in_arrow(grouped, partial(_join_regions, n=n, percent=percent), "a long, b long")
 
@@ -118,11 +141,12 @@ def _sets(batches, n):
         rows = len(high)
         yield pa.RecordBatch.from_arrays(
             [batch.column("id").slice(lo, rows), batch.column("sub").slice(lo, rows), pa.array(np.diff(edges), pa.int32()),
-             pa.array(high), pa.array(low), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())],
-            ["id", "sub", "size", "high", "low", "stripe", "counts"])
+             pa.array(high), pa.array(low), sketches(members, edges), pa.nulls(rows, pa.int32()), pa.nulls(rows, pa.binary())],
+            ["id", "sub", "size", "high", "low", "sketch", "stripe", "counts"])
     stripes = range(CELLS // STRIPE)
     long, short = pa.nulls(len(stripes), pa.int64()), pa.nulls(len(stripes), pa.int32())
-    yield from record_batches({"id": long, "sub": short, "size": short, "high": long, "low": long, "stripe": pa.array(stripes, pa.int32()),
+    yield from record_batches({"id": long, "sub": short, "size": short, "high": long, "low": long,
+                               "sketch": pa.nulls(len(stripes), pa.binary()), "stripe": pa.array(stripes, pa.int32()),
                                "counts": pa.array([squeezed(part.astype("<u4").tobytes()) for part in frequency.reshape(-1, STRIPE)], pa.binary())})
 
 
@@ -170,6 +194,55 @@ def _regions(batches):
     yield from record_batches({"high": high[outer], "low": low[outer], "pivot": pivot[outer], "edge": key[outer]})
 
 
+def _within_reach(batches, percent):
+    table = whole_partition(batches)
+    if table is None:
+        return
+    size = column(table, "size").astype(np.int64)
+    order = np.lexsort((size, column(table, "j"), column(table, "i"), column(table, "pivot")))
+    table, size = table.take(pa.array(order)), size[order]
+    keys = np.column_stack([column(table, name) for name in ("pivot", "i", "j")])
+    new = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))
+    end = np.append(np.flatnonzero(new), len(new))[np.cumsum(new)]  # of each row's region
+    data, offsets = text_buffers(table.column("sketch").combine_chunks())
+    found = partners(data.view("<u8"), offsets // 8, size, end, percent)
+    yield from table.filter(pa.array(found)).select(["id", "sub", "pivot", "i", "j"]).to_batches(max_chunksize=100_000)
+
+
+def partners(sketch: np.ndarray, offsets: np.ndarray, size: np.ndarray, end: np.ndarray, percent: int) -> np.ndarray:
+    """Which rows may have the similarity with another one of their region.
+
+    Rows are sorted by region and size; `end` is the place after a row's region. Sketches of different
+    widths are compared at the smaller one, to which the larger is folded.
+    """
+    width, found = np.diff(offsets), np.zeros(len(size), bool)
+
+    def folded(rows: np.ndarray, words: int) -> np.ndarray:
+        out = np.zeros((len(rows), words), np.uint64)
+        for start in range(0, int(width[rows].max()), words):
+            wide = np.flatnonzero(width[rows] > start)
+            out[wide] ^= sketch[offsets[rows[wide], None] + start + np.arange(words)]
+        return out
+
+    active, step = np.arange(len(size)), 0
+    while len(active):
+        step += 1
+        active = active[active + step < end[active]]
+        active = active[100 * size[active] >= percent * size[active + step]]  # later ones are no smaller
+        if step > COMPARED:
+            return found | np.isin(end, end[active])
+        open_pairs = active[~(found[active] & found[active + step])]
+        for words in np.unique(width[open_pairs]):
+            rows = open_pairs[width[open_pairs] == words]
+            for part in np.array_split(rows, len(rows) * words // 1_000_000 + 1):
+                if len(part):
+                    apart = np.bitwise_count(folded(part, words) ^ folded(part + step, words)).sum(axis=1, dtype=np.int64)
+                    both = size[part] + size[part + step]
+                    near = part[(100 + percent) * (both - apart) >= 2 * percent * both]
+                    found[near] = found[near + step] = True
+    return found
+
+
 class RegionJoin:
     """Joins sets given as numbers end to end, and keeps what is connected."""
 

@@ -1,10 +1,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from kestrel.llm import jaccard_join
-from kestrel.llm.jaccard_join import near_copies
+from kestrel.llm.fingerprints import text_buffers
+from kestrel.llm.jaccard_join import near_copies, partners, sketches
 
 
 def brute_force(docs, percent=75):
@@ -48,3 +50,27 @@ def test_odd_rows(spark):
     rows = near_copies(docs).collect()
     assert len(rows) == 6 and {r.component_id for r in rows if r.doc_id != 8} == {None}
     assert near_copies(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("compared", [2000, 3])
+def test_sketches_lose_no_partner(monkeypatch, compared):
+    monkeypatch.setattr(jaccard_join, "COMPARED", compared)
+    rng = np.random.default_rng(compared)
+    regions = []
+    for size in (1, 5, 100, 127, 250, 600, 3000):  # in each: a set, sets near it, and sets with nothing in common
+        base = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        near = [np.unique(np.append(base[int(size * cut):], rng.integers(0, 1 << 63, int(size * more), dtype=np.uint64)))
+                for cut, more in [(0, 0), (0, .3), (.1, .1), (.2, 0), (.25, .3)]]
+        apart = [np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64)) for _ in range(5)]
+        regions.append(sorted(near + apart, key=len))
+    sets = [members for region in regions for members in region]
+    offsets = np.cumsum([0, *map(len, sets)])
+    data, places = text_buffers(sketches(np.concatenate(sets), offsets))
+    end = np.repeat(np.cumsum(list(map(len, regions))), list(map(len, regions)))
+    found = partners(data.view("<u8"), places // 8, np.diff(offsets), end, 75)
+    for at, members in enumerate(sets):
+        common = [len(np.intersect1d(members, other)) for other in regions[at // 10]]
+        linked = sum(100 * c >= 75 * (len(members) + len(other) - c) for c, other in zip(common, regions[at // 10])) > 1
+        assert found[at] or not linked
+    if compared > 10:
+        assert found.sum() < 0.6 * len(found)
