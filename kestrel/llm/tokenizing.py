@@ -1,14 +1,17 @@
-"""Token ids of whole texts by the tokenizers library, with a memory for recurring words."""
+"""Token ids of whole texts as the tokenizers library gives them, with less work for each word."""
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Distinct pieces of text remembered by a task.
 REMEMBERED = 400_000
@@ -22,6 +25,41 @@ _LETTERS = "".join(map(chr, [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0
 _WORD = re.compile(f"(\n?)([{_LETTERS}]+)([.,;:!?]*)")
 
 
+#: How byte-level tokenizers split a text, written so that long words need no backtracking.
+_BYTE_LEVEL_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+
+
+class RankEncoder:
+    """Encodes by ranks: the ids of a byte-level BPE tokenizer whose ids follow the order of its merges."""
+
+    def __init__(self, definition: str, ranks: dict[bytes, int]):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.encoding = tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids as unsigned 32-bit integers."""
+        try:
+            return self.encoding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # white space in a run too long for the split pattern
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """Ids by token bytes, if a tokenizer is plain byte-level BPE and its ids are its merge ranks."""
+    tokenizer = json.loads(definition)
+    model, split = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
+    merges = [merge if isinstance(merge, str) else " ".join(merge) for merge in model.get("merges", [])]
+    ids = [model["vocab"].get(merge.replace(" ", "")) for merge in merges]
+    plain = (split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+             and not tokenizer["normalizer"] and not model.get("end_of_word_suffix") and ids == list(range(256, 256 + len(ids))))
+    if not plain:
+        return None
+    visible, hidden = set(ByteLevel.alphabet()), map(chr, range(256, 512))
+    byte = {chr(value) if chr(value) in visible else next(hidden): value for value in range(256)}
+    return {bytes(map(byte.__getitem__, token)): rank for token, rank in model["vocab"].items() if rank < 256 + len(ids)}
+
+
 class TextEncoder:
     """Encodes texts piece by piece; the ids are those of encoding each text whole, without special tokens.
 
@@ -75,5 +113,7 @@ def _bytes(ids: list[int]) -> bytes:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(definition: str) -> TextEncoder:
-    return TextEncoder(definition)
+def text_encoder(definition: str) -> TextEncoder | RankEncoder:
+    """The fastest encoder that gives the tokenizer's ids."""
+    ranks = merge_ranks(definition)
+    return RankEncoder(definition, ranks) if ranks else TextEncoder(definition)

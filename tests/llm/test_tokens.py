@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.token_files import TokenFile, pack_ids, read_token_files, unpack_ids, write_token_files
-from kestrel.llm.tokenizing import TextEncoder
+from kestrel.llm.tokenizing import RankEncoder, TextEncoder, text_encoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -36,6 +36,18 @@ def test_pieces_encode_like_whole_texts(name):
         assert encoder.encode(text).tolist() == whole(text), repr(text)
 
 
+def test_ranks_encode_like_the_tokenizer():
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json")) as file:
+        encoder = text_encoder(file.read())
+    assert isinstance(encoder, RankEncoder)
+    whole = library("byte_bpe_50k.json")
+    characters = [chr(code) for code in range(0x30000) if not 0xD800 <= code < 0xF900]
+    every = [f"a{c}b 1{c}1 .{c}. {c} {c}{c}x" for c in characters]
+    long_runs = [" " * 1_000_000 + "a", "x" * 100_000, " \n" * 100_000, "." * 100_000 + " b"]
+    for text in texts() + ["".join(every[i:i + 500]) for i in range(0, len(every), 500)] + long_runs:
+        assert encoder.encode(text).tolist() == whole(text), repr(text[:100])
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_bit_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1000, dtype=np.uint64)
