@@ -4,8 +4,9 @@
    stands for all.
 2. Two sets with similarity t or more share a member among the first n - ceil(t n) + 1 of either, in
    any order that both follow. Rare n-grams come first here, by counts over all documents in a table
-   of fixed size, so common lines bring nobody together. The sets that share such a member form a
-   region, named by one of them.
+   of fixed size, so common lines bring nobody together. All that two sets share comes at or after
+   the first such member, so its places bound the sizes of sets that can match. The sets that share a
+   member and match so far form a region, named by one of them.
 3. Sets also have sketches: bitmaps of their members' parity, whose Hamming distance is never above the
    number of members by which two sets differ. What has no partner within reach by size and sketch
    leaves its region, so only texts that may have a near-copy travel.
@@ -39,6 +40,9 @@ BLOCK = 400_000
 #: Rows of a region with which a sketch is compared; beyond that the exact join decides.
 COMPARED = 2000
 
+#: The same for the sets that share an n-gram; beyond that all of them form a region.
+MATCHED = 100
+
 #: Sets joined without further pivots, and pivots of a region.
 SMALL, PIVOTS = 48, 6
 
@@ -97,7 +101,7 @@ def near_copies(docs: DataFrame, percent: int = 75, n: int = 5, id_col: str = "d
         frequency[row.stripe * STRIPE:][:STRIPE] = np.frombuffer(row.counts, np.int64)
     frequencies = docs.sparkSession.sparkContext.broadcast(frequency)
 
-    keys = in_arrow(keyed, partial(_rare_ngrams, n=n, percent=percent, frequencies=frequencies), "key long, high long, low long")
+    keys = in_arrow(keyed, partial(_rare_ngrams, n=n, percent=percent, frequencies=frequencies), "key long, high long, low long, size int, reach int")
     dealt = keys.repartitionByRange(task_count(docs), "key", "high", "low")
     shared = written(in_arrow(dealt, _regions, "high long, low long, pivot long, edge long"), "regions")
     edges = shared.where("edge is not null")
@@ -170,30 +174,51 @@ def _rare_ngrams(batches, n, percent, frequencies):
         if len(seen) < 1_000_000:
             seen.update(high.tolist())
         first = (rank < (sizes - -(-percent * sizes // 100) + 1)[row]) & fresh[row]
-        yield from record_batches({"key": members[order][first].view(np.int64), "high": high[row[first]], "low": low[row[first]]})
+        own = sizes[row[first]]
+        reach = (own - rank[first]) * (100 + percent) // percent - own  # the largest set that can match from this member on
+        yield from record_batches({"key": members[order][first].view(np.int64), "high": high[row[first]], "low": low[row[first]],
+                                   "size": own.astype(np.int32), "reach": np.minimum(reach, (1 << 31) - 1).astype(np.int32)})
 
 
 def _regions(batches):
     table = whole_partition(batches)
     if table is None:
         return
-    key, high, low = (column(table, name) for name in ("key", "high", "low"))
-    order = np.lexsort((low, high, key))
-    key, high, low = key[order], high[order], low[order]
-    new = np.ones(len(key), bool)
-    new[1:] = key[1:] != key[:-1]
-    again = np.zeros(len(key), bool)
-    again[1:] = ~new[1:] & (high[1:] == high[:-1]) & (low[1:] == low[:-1])
+    names = ("key", "high", "low", "size", "reach")
+    key, high, low, size, reach = (column(table, name) for name in names)
+    order = np.lexsort((low, high, size, key))
+    key, high, low, size, reach = (values[order] for values in (key, high, low, size, reach))
+    new = np.append(True, key[1:] != key[:-1])
+    again = np.append(False, ~new[1:] & (high[1:] == high[:-1]) & (low[1:] == low[:-1]))
     group = np.cumsum(new) - 1
     pivot = high[np.flatnonzero(new)][group]
     at_edge = (group == 0) | (group == group[-1])
-    inner = np.flatnonzero(~again & ~at_edge & (np.bincount(group, ~again)[group] > 1))
-    named = np.unique(np.column_stack([pivot[inner], high[inner], low[inner]]), axis=0)
+    inner = np.flatnonzero(~again & ~at_edge)
+    inner = inner[matching(group[inner], size[inner], reach[inner])]
+    _, first, place = np.unique(group[inner], return_index=True, return_inverse=True)
+    named = np.unique(np.column_stack([high[inner[first]][place], high[inner], low[inner]]), axis=0)
     yield from record_batches({"high": named[:, 1], "low": named[:, 2], "pivot": named[:, 0], "edge": pa.nulls(len(named), pa.int64())})
     outer = np.flatnonzero(~again & at_edge)
     yield from record_batches({"high": high[outer], "low": low[outer], "pivot": pivot[outer], "edge": key[outer]})
 
 
+def matching(group: np.ndarray, size: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Which rows have another one in their group such that neither's size is beyond the other's reach.
+
+    Rows are sorted by group and size.
+    """
+    found, active, step = np.zeros(len(group), bool), np.arange(len(group)), 0
+    while len(active):
+        step += 1
+        active = active[active + step < len(group)]
+        active = active[(group[active + step] == group[active]) & (size[active + step] <= reach[active])]
+        if step > MATCHED:
+            return found | np.isin(group, group[active])
+        both = active[reach[active + step] >= size[active]]
+        found[both] = found[both + step] = True
+    return found
+
+
 def _within_reach(batches, percent):
     table = whole_partition(batches)
     if table is None:
