@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.byte_bpe import encode_documents
+from kestrel.llm.chat_format import format_conversations, masked_texts, parsed_turns
 from kestrel.llm.jaccard_join import near_copies
 from kestrel.llm.metric_search import largest_products
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.phrase_dedup import drop_repeated_phrases
+from kestrel.llm.resampling import resample
 from kestrel.llm.ring_sharding import shard_rows
 from kestrel.llm.suffix_dedup import drop_repeated_strings
 from kestrel.llm.token_files import read_token_files, write_token_files
@@ -94,3 +96,21 @@ def byte_bpe_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: token count, a digest of its byte-level BPE ids, and one of the text decoded from them."""
     docs = _documents(spark, base_dir).select("doc_id", "text")
     return encode_documents(docs, _tokenizer("byte_bpe_multi_50k.tiktoken")).drop("text", "ids")
+
+
+def formatted_digests(conversations: DataFrame) -> DataFrame:
+    """Per conversation, read back from its formatted text: turns, the text under the loss mask, and digests of both."""
+    formatted = format_conversations(conversations)
+    turns = formatted.withColumn("turns", parsed_turns(F.col("formatted")))
+    learnt = F.array_join(masked_texts(F.col("formatted"), F.col("loss")), "")
+    said = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return turns.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+                        learnt.alias("learnt"), "formatted").select(
+        "conv_id", "n_turns", "turns_sha256", F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document: its importance weight for the benchmark's texts, and its rank if it is drawn."""
+    target = spark.read.parquet(f"{base_dir}/benchmark.parquet")
+    return resample(_documents(spark, base_dir).select("doc_id", "text"), target).drop("row")
