@@ -7,8 +7,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kestrel.session import ship_package, work_dir
 
@@ -17,12 +18,17 @@ TASK_BYTES = 32 << 20
 
 
 def in_arrow(df: DataFrame, stage: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-             schema: str) -> DataFrame:
+             schema: str | StructType) -> DataFrame:
     """`mapInArrow`, after making this package importable in the workers."""
     ship_package(df.sparkSession)
     return df.mapInArrow(stage, schema)
 
 
+def fields(df: DataFrame, without: str, added: str) -> StructType:
+    """The columns of `df` but for one, and then the added ones, whatever names they have."""
+    return StructType([field for field in df.schema if field.name != without] + StructType.fromDDL(added).fields)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """The rows as a table in the shared work folder: lineage ends there and lost executors do no harm."""
     path = f"{work_dir(df.sparkSession, name)}/table"
@@ -49,13 +55,23 @@ def documents_by_key(docs: DataFrame, id_col: str, text_col: str, with_row: bool
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"),
                        F.xxhash64(text).bitwiseAND(0x7FFFFFFF).cast("int").alias("sub"), text.alias("text"),
-                       *([F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != text_col]).alias("row")] if with_row else []))
+                       *([F.struct(*[quoted(name) for name in docs.columns if name != text_col]).alias("row")] if with_row else []))
 
 
 def packed(docs: DataFrame) -> DataFrame:
     """The same rows with compressed texts, which makes shuffling them about a third as large."""
-    fields = ", ".join(f"`{name}` {'binary' if name == 'text' else kind}" for name, kind in docs.dtypes)
-    return in_arrow(docs, _pack, fields)
+    rest = [name for name in docs.columns if name != "text"]
+    return in_arrow(docs.select(*map(quoted, rest), "text"), _pack, fields(docs, "text", "text binary"))
+
+
+def quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def restored(docs: DataFrame) -> DataFrame:
+    """Undo `packed`; the text comes last."""
+    rest = [name for name in docs.columns if name != "text"]
+    return in_arrow(docs.select(*map(quoted, rest), "text"), _restore, fields(docs, "text", "text string"))
 
 
 def squeezed(data: bytes) -> bytes:
@@ -65,14 +81,20 @@ def squeezed(data: bytes) -> bytes:
 def _pack(batches):
     squeeze = zstandard.ZstdCompressor(level=3).compress
     for batch in batches:
-        texts = pa.array([squeeze(text.as_buffer()) for text in batch.column("text").cast(pa.large_binary())], pa.binary())
+        texts = pa.array([squeeze(text.as_buffer()) if text.is_valid else None for text in batch.column("text").cast(pa.large_binary())], pa.binary())
         yield pa.RecordBatch.from_arrays([texts if name == "text" else batch.column(name) for name in batch.schema.names],
                                          batch.schema.names)
 
 
-def unpacked(column: pa.Array) -> list[bytes]:
+def _restore(batches):
+    for batch in batches:
+        texts = pa.array(unpacked(batch.column("text")), pa.binary()).cast(pa.string())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], batch.schema.names)
+
+
+def unpacked(column: pa.Array) -> list[bytes | None]:
     expand = zstandard.ZstdDecompressor().decompress
-    return [expand(text.as_buffer()) for text in column]
+    return [expand(text.as_buffer()) if text.is_valid else None for text in column]
 
 
 def whole_partition(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:

@@ -18,6 +18,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -30,6 +31,9 @@ from kestrel.llm.common import column, documents_by_key, in_arrow, packed, recor
 from kestrel.llm.components import connected
 from kestrel.llm.fingerprints import LOWER, Hasher, byte_symbols, mix, row_groups, text_buffers, words
 
+#: Bytes of a word beyond which polynomial hashes can be made to collide.
+LONG_WORD = 64
+
 #: Counters of the n-gram frequencies, and how many travel together.
 CELLS = 1 << 20
 STRIPE = 1 << 14
@@ -55,6 +59,9 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarra
     data = LOWER[data]
     found = words(data, offsets)
     symbols = mix(Hasher(byte_symbols(data))(found.start, found.stop))
+    for k in np.flatnonzero(found.stop - found.start > LONG_WORD):
+        digest = hashlib.blake2b(data[found.start[k]:found.stop[k]], digest_size=8).digest()
+        symbols[k] = np.frombuffer(digest, np.uint64)[0]
     sizes = np.diff(found.first)
     grams = np.where(sizes >= n, sizes - n + 1, np.minimum(sizes, 1))
     row = np.repeat(np.arange(len(sizes)), grams)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.byte_bpe import encode_documents
 from kestrel.llm.chat_format import format_conversations, masked_texts, parsed_turns
+from kestrel.llm.common import written
 from kestrel.llm.jaccard_join import near_copies
 from kestrel.llm.metric_search import largest_products
 from kestrel.llm.packing import pack_documents
@@ -27,6 +28,9 @@ from kestrel.session import work_dir
 #: True for the quarter of documents on which the toxicity model is measured, not trained.
 HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
 
+#: Labelled documents of each kind, toxic and other, that the toxicity model learns from at most.
+TRAINED_ON = 2000
+
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet")
@@ -37,9 +41,11 @@ def _tokenizer(name: str) -> str:
 
 
 def toxicity_model(spark: SparkSession, base_dir: str) -> ToxicityModel:
-    """Trained on the labelled documents outside the held-out quarter."""
+    """Trained on labelled documents outside the held-out quarter, picked before any text is read."""
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic").where(f"not {HELD_OUT}")
-    return train_toxicity(_documents(spark, base_dir).select("doc_id", "text").join(labels, "doc_id"))
+    picked = [labels.where(f"toxic = {kind}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINED_ON) for kind in (0, 1)]
+    texts = _documents(spark, base_dir).select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    return train_toxicity(written(texts, "labelled"), most=TRAINED_ON)
 
 
 def repeated_phrase_removal(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import in_arrow, written
+from kestrel.llm.common import fields, in_arrow, quoted, written
 
 #: ASCII letters in lower case and digits make words with all characters beyond ASCII; the rest stands between.
 _WORDS = bytes([ord(chr(byte).lower()) if chr(byte).isalnum() else 32 for byte in range(128)] + [*range(128, 256)])
@@ -110,11 +110,10 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 10, least_words:
     their names, but not the text. An empty table gives no rows; an empty target is allowed.
     """
     own, wanted = (bucket_counts(texts, text_col, lengths, buckets) for texts in (docs, target))
-    row = [F.col(f"`{name}`") for name in docs.columns if name != text_col]
+    row = [quoted(name) for name in docs.columns if name != text_col]
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.struct(*row).alias("row"), F.col(text_col).cast("string").alias("text"))
-    kinds = ", ".join(f"`{name}` {kind}" for name, kind in source.dtypes if name != "text")
     weighed = in_arrow(source, partial(_weigh, lengths=lengths, gains=bucket_gains(own, wanted)),
-                       f"{kinds}, n_words long, n_features long, weight long")
+                       fields(source, "text", "n_words long, n_features long, weight long"))
     drawn = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256), 1, 8), 16, 10)
     chance = F.floor(-1000 * F.log(-F.log((drawn.cast("double") + 0.5) / 4294967296.0)))
     scored = written(weighed.withColumns({"score": F.col("weight") + chance, "number": F.monotonically_increasing_id()}), "scores")

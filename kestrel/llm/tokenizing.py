@@ -13,8 +13,8 @@ import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Distinct pieces of text remembered by a task.
-REMEMBERED = 400_000
+#: Bytes that a worker may spend on remembered pieces of text, and what one takes beside its own characters and ids.
+REMEMBERED, ENTRY = 240 << 20, 190
 
 #: A single space between two other characters: no tokenizer of words or bytes merges across it.
 _GAP = re.compile(r"(?<=\S) (?=\S)")
@@ -75,19 +75,30 @@ class TextEncoder:
         prepare = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.letters = str.maketrans({letter: prepare(letter)[0][0] for letter in _LETTERS})
         self.gap = prepare(" a")[0][0][:-1]  # what the space before a word becomes
-        self.remembered: dict[str, bytes] = {}  # by piece; each has a space before it, or starts with a line break
+        # Ids by piece; each piece has a space before it, or starts with a line break. When the recent ones take
+        # half of the room, they become the older ones, and what was older and not met since is forgotten.
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.room = REMEMBERED // 2
         self.marks: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str) -> np.ndarray:
         """The ids as unsigned 32-bit integers."""
         first, *pieces = _GAP.split(text) if _WIDE_GAP.search(text) else text.replace("\n", " \n").split(" ")
-        if len(self.remembered) > REMEMBERED:
-            self.remembered.clear()
-            self.marks = {"": b""}
-        missing = set(pieces).difference(self.remembered)
+        missing = set(pieces).difference(self.recent)
         if missing:
-            self._learn(missing)
-        return np.frombuffer(b"".join([*self._whole([first]), *map(self.remembered.__getitem__, pieces)]), "<u4")
+            again = missing.intersection(self.older)
+            self._remember([(piece, self.older[piece]) for piece in again])
+            self._learn(missing - again)
+        ids = np.frombuffer(b"".join([*self._whole([first]), *map(self.recent.__getitem__, pieces)]), "<u4")
+        if self.room < 0:
+            self.recent, self.older, self.room = {}, self.recent, REMEMBERED // 2
+            self.marks = {"": b""}
+        return ids
+
+    def _remember(self, pieces: list[tuple[str, bytes]]) -> None:
+        self.recent.update(pieces)
+        self.room -= sum([ENTRY + len(piece) + len(ids) for piece, ids in pieces])
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [_bytes(coded.ids) for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -96,16 +107,24 @@ class TextEncoder:
         plain = [word for word in map(_WORD.fullmatch, pieces) if word]
         if plain:
             words = " ".join([word[2] for word in plain])
-            words = self.normalizer.normalize_str(words) if self.normalizer else words
-            for word, prepared in zip(plain, words.translate(self.letters).split(" "), strict=True):
+            words = (self.normalizer.normalize_str(words) if self.normalizer else words).split(" ")
+            learnt = {}
+            for word, core in zip(plain, words, strict=True):
                 before, after = word[1], word[3]
                 for mark in (before, after):
                     if mark not in self.marks:
                         self.marks[mark], = self._whole([mark])
-                ids = [token.id for token in self.model.tokenize(prepared if before else self.gap + prepared)]
-                self.remembered[word[0]] = self.marks[before] + _bytes(ids) + self.marks[after]
+                alike = not before or not self.gap  # the word itself, as it stands after a space
+                ids = learnt.get(core) or self.recent.get(core) or self.older.get(core) if alike else None
+                if ids is None:
+                    prepared = core.translate(self.letters)
+                    ids = _bytes([token.id for token in self.model.tokenize(prepared if before else self.gap + prepared)])
+                    if alike:
+                        learnt[core] = ids
+                learnt[word[0]] = self.marks[before] + ids + self.marks[after]
+            self._remember(list(learnt.items()))
         other = list(pieces.difference([word[0] for word in plain]))
-        self.remembered.update(zip(other, self._whole([piece if piece[:1] == "\n" else " " + piece for piece in other])))
+        self._remember(list(zip(other, self._whole([piece if piece[:1] == "\n" else " " + piece for piece in other]))))
 
 
 def _bytes(ids: list[int]) -> bytes:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import in_arrow
+from kestrel.llm.common import fields, in_arrow
 from kestrel.llm.fingerprints import LOWER, Hasher, byte_symbols, mix, row_groups, text_buffers, words
 
 #: Words of a window, and words from one window's start to the next.
@@ -234,12 +234,14 @@ class ToxicityModel:
         return np.where(np.isfinite(worst), 1 / (1 + np.exp(-np.clip(worst + self.shift, -700, 700))), 0)
 
 
-def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", most: int = 2000, seed: int = 1) -> ToxicityModel:
+def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", most: int = 2000, seed: int = 1,
+                   telling: int = 4, other: int = 2) -> ToxicityModel:
     """Fit a model to at most `most` toxic and `most` other texts, picked by a hash of the text.
 
     Half of them tell how often words occur in toxic texts while the other half trains the network,
-    which so learns how far to trust words it meets anew. In the end all of them tell it. Texts or labels that are null are left out. With
-    one kind of label only, every text scores low.
+    which so learns how far to trust words it meets anew. In the end all of them tell it. Of a text, the
+    network sees the `telling` windows with the most toxic words and about `other` more while it trains.
+    Texts or labels that are null are left out. With one kind of label only, every text scores low.
     """
     usable = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
     sample = [row for kind in (1, 0) for row in
@@ -250,7 +252,7 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     model = ToxicityModel(WordInputs(counted), Network(seed), shift=-5.0)
     if len({row.toxic for row in sample[1::2]}) < 2:
         return model
-    chosen = [_telling_windows(part, model.inputs, rng) for part in seen]
+    chosen = [_telling_windows(part, model.inputs, rng, telling, other) for part in seen]
     before = np.cumsum([0, *(len(part.toxic) for part in seen)])
     text = np.concatenate([text + first for (text, _, _), first in zip(chosen, before)])
     inputs = np.concatenate([inputs for _, inputs, _ in chosen]).reshape(-1, FEATURES)
@@ -271,7 +273,7 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     return model
 
 
-def _telling_windows(part: Part, word_inputs: WordInputs, rng: np.random.Generator, most: int = 4, more: int = 2):
+def _telling_windows(part: Part, word_inputs: WordInputs, rng: np.random.Generator, most: int, more: int):
     """Of each text the windows with the most toxic words and a few others: (text, inputs, steps in use)."""
     spelling = spell(part.data, part.offsets)
     text, at = windows(spelling.first)
@@ -303,8 +305,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     source = docs.withColumn("__text", F.col(text_col).cast("string")).drop("score", "predicted")
-    fields = ", ".join([*(f"`{name}` {kind}" for name, kind in source.dtypes if name != "__text"), "score double", "predicted int"])
-    return in_arrow(source, partial(_score, model=shared), fields)
+    return in_arrow(source, partial(_score, model=shared), fields(source, "__text", "score double, predicted int"))
 
 
 def _score(batches, model):

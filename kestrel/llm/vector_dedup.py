@@ -23,8 +23,8 @@ def link_near_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str =
     Returns a row per id: `n_links` (vectors with other ids that it is linked with), `component_id` (the
     smallest id reachable by links) and `kept` (whether that is its own). Vectors that are null, empty,
     zero, or hold nulls or non-finite numbers link with nothing, nor do vectors without a label or of
-    different lengths. Vectors listed under one id count as one, linked with all that any of them is
-    linked with; a null id is an id too, the smallest, but its component is null.
+    different lengths. Vectors listed under one id are one row, whose links are those of all its
+    vectors together; a null id is an id too, the smallest, but its component is null.
     """
     rows = vectors.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"),
                           F.col(label_col).cast("string").alias("label"), F.col(vector_col).alias("vector"))

@@ -74,3 +74,13 @@ def test_sketches_lose_no_partner(monkeypatch, compared):
         assert found[at] or not linked
     if compared > 10:
         assert found.sum() < 0.6 * len(found)
+
+
+def test_long_words_that_collide_in_polynomial_hashes(spark):
+    """The Thue-Morse word and its complement have equal hashes modulo 2**64 whatever the base."""
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate({97: "b", 98: "a"})
+    other = word.translate({97: "b", 98: "a"})
+    got = near_copies(spark.createDataFrame([(1, word), (2, other), (3, word.upper())], "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in got} == {1: 1, 2: 2, 3: 1}

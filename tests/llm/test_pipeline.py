@@ -33,3 +33,27 @@ def test_stages(spark, tmp_path):
     assert kept[2].keys() == kept[1].keys() == kept[3].keys()
     assert kept[2][302].text == texts[302] and passage not in kept[2][303].text and kept[2][303].text
     assert kept[2][303].n_chars == len(kept[2][303].text)
+
+
+def test_columns_and_characters_survive_all_filters(spark, tmp_path):
+    """Columns named like results or with spaces, and replacement characters that a text has itself."""
+    passage = " ".join(f"étude{k}" for k in range(40))
+    rows = [(0, "one \ufffd " + passage, 0.5, "a"), (1, "two \ufffd " + passage, 0.6, "b"), (2, None, None, None), (2, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score double, `pre dicted` string")
+    spark.createDataFrame([(0, 0), (1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == ["doc_id", "text", "score", "pre dicted"]
+    kept = {row.doc_id: row for row in docs.collect()}
+    assert (kept[0].text, kept[0].score) == (rows[0][1], 0.5)
+    assert 1 not in kept or kept[1].text.startswith("two \ufffd ")
+    assert set(kept) - {1} == {0, 2} and kept[2].text == ""
+
+
+def test_no_documents(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, str(tmp_path)).collect() == []
