@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 MIN_TIMESTAMP_SECONDS = -62135596800
 MAX_TIMESTAMP_SECONDS = 253402300799
 
+MIN_LONG, MAX_LONG = -(1 << 63), (1 << 63) - 1
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -23,9 +25,18 @@ def floor_div(c: Column | str, d: int) -> Column:
 
 
 def floor_to_multiple(c: Column | str, d: int) -> Column:
-    """Round down to a multiple of ``d`` (window starts aligned to the epoch)."""
+    """Round down to a multiple of ``d`` (window starts aligned to the epoch).
+
+    Where that multiple is below the 64-bit range, the result is the lowest integer.
+    """
+    x = _col(c)
+    return F.coalesce(F.try_subtract(x, F.pmod(x, F.lit(d))), F.when(x.isNotNull(), F.lit(MIN_LONG)))
+
+
+def add_within_range(c: Column | str, d: int) -> Column:
+    """``c + d`` for ``d >= 0``, or the highest 64-bit integer where the sum is beyond it."""
     x = _col(c)
-    return x - F.pmod(x, F.lit(d))
+    return F.coalesce(F.try_add(x, F.lit(d)), F.when(x.isNotNull(), F.lit(MAX_LONG)))
 
 
 def epoch_seconds_to_timestamp(c: Column | str) -> Column:

@@ -41,26 +41,28 @@ BUCKETS_CONF = "spark.kestrel.order.buckets"
 BUCKET_BYTES_CONF = "spark.kestrel.order.bucketBytes"
 DEFAULT_BUCKET_BYTES = 128 * 1024 * 1024
 
+# Spark's estimate for sources of unknown size is far above this.
+UNKNOWN_BYTES = 1 << 56
+
 
 def default_bucket_count(df: DataFrame) -> int:
     """How many order buckets a scan over ``df`` uses.
 
-    ``spark.kestrel.order.buckets`` fixes the count. Otherwise it follows
-    Catalyst's size estimate of ``df``: one bucket per
-    ``spark.kestrel.order.bucketBytes`` (128 MiB by default), at most four per
-    shuffle partition. Small inputs get one bucket and run as a plain window.
+    ``spark.kestrel.order.buckets`` fixes the count. Otherwise there is one for every
+    ``spark.kestrel.order.bucketBytes`` (128 MiB by default) of the tables that ``df``
+    comes from, so buckets don't grow with the data. Small inputs get one bucket and run
+    as a plain window. Where Spark doesn't know a size, every shuffle partition gets one.
     """
     conf = df.sparkSession.conf
     fixed = conf.get(BUCKETS_CONF, None)
     if fixed:
         return max(1, int(fixed))
     target = int(conf.get(BUCKET_BYTES_CONF, str(DEFAULT_BUCKET_BYTES)))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        size = target
-    cap = 4 * max(1, int(conf.get("spark.sql.shuffle.partitions")))
-    return max(1, min(cap, math.ceil(size / max(1, target))))
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(leaves.apply(k).stats().sizeInBytes())) for k in range(leaves.size()))
+    if size >= UNKNOWN_BYTES:
+        return max(1, int(conf.get("spark.sql.shuffle.partitions")))
+    return max(1, math.ceil(size / max(1, target)))
 
 
 def _numeric_order_key(df: DataFrame, order_col: str) -> Column:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.epoch import floor_to_multiple
+from kestrel.functions.epoch import add_within_range, floor_to_multiple
 from kestrel.operators.ordered import Running, running_aggregates
 from kestrel.operators.watermarks import DROPPED, lateness_class
 
@@ -28,20 +28,23 @@ def tumbling_start(t: Column, size: int) -> Column:
 def sliding_starts(t: Column, size: int, slide: int) -> Column:
     """Array of the starts of every ``size``-second window (every ``slide`` s) holding ``t``."""
     last = floor_to_multiple(t, slide)
-    candidates = [last - F.lit(j * slide) for j in range(math.ceil(size / slide))]
-    return F.filter(F.array(*candidates), lambda s: s > t - F.lit(size))
+    candidates = [F.try_subtract(last, F.lit(j * slide)) for j in range(math.ceil(size / slide))]
+    return F.filter(F.array(*candidates), lambda s: s.isNotNull() & (add_within_range(s, size) > t))
 
 
 def assign_windows(df: DataFrame, size: int, slide: int | None = None,
                    time_col: str = "timestamp") -> DataFrame:
-    """Add ``window_start`` and ``window_end``; sliding windows give one row per window."""
+    """Add ``window_start`` and ``window_end``; sliding windows give one row per window.
+
+    Windows at the ends of the 64-bit range are cut off there.
+    """
     t = F.col(time_col)
     if slide is None or slide == size:
         start = tumbling_start(t, size)
         out = df.withColumn("window_start", start)
     else:
         out = df.withColumn("window_start", F.explode(sliding_starts(t, size, slide)))
-    return out.withColumn("window_end", F.col("window_start") + F.lit(size))
+    return out.withColumn("window_end", add_within_range("window_start", size))
 
 
 def classify_lateness(df: DataFrame, lateness: int, watermark_col: str = "watermark") -> DataFrame:

@@ -39,6 +39,7 @@ from kestrel.streaming.runner import (
     run_foreach_batch,
     run_to_parquet,
 )
+from kestrel.streaming.state_tables import versions
 
 READING_SCHEMA = StructType([
     StructField("id", StringType()), StructField("timestamp", LongType()),
@@ -276,21 +277,7 @@ def stream_table_sql_view(spark: SparkSession, base_dir: str, view: str = "senso
 
 def _latest_version(root: str, below: int | None = None) -> int | None:
     """Largest committed version folder ``v=N`` under ``root`` (optionally below ``below``)."""
-    from pyarrow import fs
-
-    uri = root if "://" in root else f"file://{root}"
-    filesystem, path = fs.FileSystem.from_uri(uri)
-    if filesystem.get_file_info(path).type == fs.FileType.NotFound:
-        return None
-    found = []
-    for info in filesystem.get_file_info(fs.FileSelector(path)):
-        name = info.base_name
-        if info.type == fs.FileType.Directory and name.startswith("v="):
-            n = int(name[2:])
-            success = filesystem.get_file_info(f"{info.path}/_SUCCESS")
-            if success.type != fs.FileType.NotFound and (below is None or n < below):
-                found.append(n)
-    return max(found) if found else None
+    return max([n for n in versions(root) if below is None or n < below], default=None)
 
 
 # ---------------------------------------------------------------- keyed state
