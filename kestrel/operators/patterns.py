@@ -7,7 +7,8 @@ linked by a contiguity:
 * ``followed_by``: the first later event satisfying the step (skipping others);
 * ``not_next`` / ``not_followed_by``: negative steps; the next event must not
   match, or no matching event may occur before the following positive step;
-* ``within``: the whole match must span less than a duration.
+* ``within``: the whole match must span less than a duration;
+* ``repeated``: a step or a group of steps again and again, at least and at most so often.
 
 Every event satisfying the first step starts its own match, so matches may
 overlap. Matching never gathers a key's events into one task: one reverse
@@ -15,7 +16,7 @@ ordered scan (see :mod:`kestrel.operators.ordered`) gives every event its
 next event and, for every step condition, the first later event that meets it;
 a chain then advances step by step with equi-joins on the event id.
 
-Loop quantifiers (``times``, ``one_or_more ... until``, optional greedy
+Other loop quantifiers (``times``, ``one_or_more ... until``, optional greedy
 loops) and "every combination" (``followed_by_any``) have their own
 operators below, built from running counts, index joins and time-bucketed
 band joins.
@@ -29,6 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.automata import Part, match_repeats
 from kestrel.operators.joins import interval_join
 from kestrel.operators.ordered import Running, neighbours, running_aggregates
 
@@ -37,6 +39,10 @@ class Step:
     name: str
     cond: Column
     contiguity: str
+    group: Pattern | None = None
+    at_least: int = 1
+    at_most: int | None = 1
+    greedy: bool = True
 
 
 @dataclass
@@ -80,6 +86,20 @@ class Pattern:
             out = out._add(st.name, st.cond, st.contiguity)
         return out
 
+    def repeated(self, group: Pattern, at_least: int = 0, at_most: int | None = None, greedy: bool = True) -> Pattern:
+        """The steps of ``group``, in order with other events between, ``at_least`` to ``at_most`` times.
+
+        Where an event could go on with the repetitions or meet the next step, a greedy part goes on. An
+        unfinished repetition is given up when the next step comes. With a time limit, the group begins
+        only where all of it follows in time.
+        """
+        first = group.steps[0]
+        if any(step.contiguity not in ("begin", "followed_by") for step in group.steps):
+            raise ValueError("the steps of a repeated group follow each other with other events between")
+        if at_least < 0 or at_most is not None and at_most < max(at_least, 1):
+            raise ValueError("a part repeats at_least to at_most times")
+        return Pattern([*self.steps, Step(first.name, first.cond, "repeated", group, at_least, at_most, greedy)], self.within_seconds)
+
     def within(self, seconds: float) -> Pattern:
         return Pattern(list(self.steps), seconds)
 
@@ -109,8 +129,13 @@ def _order_of(s: Column, order: Sequence[str]) -> Column:
 def match_chain(events: DataFrame, pattern: Pattern, key: str, order: Sequence[str],
                 id_col: str, time_col: str, buckets: int | None = None) -> DataFrame:
     """One row per complete match: ``key``, ``<step>_id`` for every positive step, first_time,
-    last_time. ``order`` must be unique within a key (for example (time, id))."""
+    last_time. ``order`` must be unique within a key (for example (time, id)).
+
+    A pattern with a repeated part gives the id of its first and last step, ``repeats``, and ``first_id`` and
+    ``last_id`` of the repetitions instead, see :func:`kestrel.operators.automata.match_repeats`."""
     pattern.validate()
+    if any(step.contiguity == "repeated" for step in pattern.steps):
+        return _match_repeated(events, pattern, key, order, id_col, time_col, buckets)
     order = list(order)
     steps = pattern.steps
     flags = [f"_c{i}" for i in range(len(steps))]
@@ -164,6 +189,31 @@ def match_chain(events: DataFrame, pattern: Pattern, key: str, order: Sequence[s
     return cur.select(F.col("_key").alias(key), *[f"{n}_id" for n in positive], "first_time", "last_time")
 
 
+def _match_repeated(events: DataFrame, pattern: Pattern, key: str, order: Sequence[str], id_col: str, time_col: str,
+                    buckets: int | None) -> DataFrame:
+    conditions, parts = [pattern.steps[0].cond], []
+    for k, step in enumerate(pattern.steps[1:]):
+        if step.contiguity not in ("followed_by", "repeated"):
+            raise ValueError("beside a repeated part, steps follow each other with other events between")
+        group = step.group or Pattern([step])
+        met = [inner.cond for inner in group.steps]
+        if group.within_seconds is not None:
+            whole = match_chain(events, group, key, order, id_col, time_col, buckets)
+            whole = whole.select(key, F.col(f"{group.steps[0].name}_id").alias(id_col), F.lit(True).alias(f"_whole{k}"))
+            events = events.join(whole, [key, id_col], "left")
+            met[0] = F.col(f"_whole{k}")
+        parts.append(Part(tuple(range(len(conditions) - 1, len(conditions) - 1 + len(met))), step.at_least, step.at_most, step.greedy))
+        conditions += met
+    bits = sum((F.when(F.coalesce(met, F.lit(False)), 1 << k).otherwise(0) for k, met in enumerate(conditions)), F.lit(0))
+    found = match_repeats(events.withColumn("_bits", bits), key, order, id_col, "_bits", parts, buckets)
+    if pattern.within_seconds is not None:
+        for end in ("start", "end"):
+            found = found.join(events.select(key, F.col(id_col).alias(f"{end}_id"), F.unix_micros(time_col).alias(f"_{end}")), [key, f"{end}_id"])
+        found = found.where(F.col("_end") - F.col("_start") < int(pattern.within_seconds * 1_000_000)).drop("_start", "_end")
+    first, last = pattern.steps[0].name, pattern.steps[-1].name
+    return found.select(key, F.col("start_id").alias(f"{first}_id"), F.col("end_id").alias(f"{last}_id"), "repeats", "first_id", "last_id")
+
+
 def first_following(events: DataFrame, key: str, order: Sequence[str], cond: Column,
                     fields: Sequence[str], name: str, buckets: int | None = None) -> DataFrame:
     """Add ``name``: struct of ``fields`` of the first later event of the key meeting ``cond``."""

@@ -57,6 +57,18 @@ def pattern_not_followed_by(spark: SparkSession, base_dir: str) -> DataFrame:
         KEY, "start_id", "end_id")
 
 
+def heating_cycles_per_run(spark: SparkSession, base_dir: str, seconds: float = 600) -> DataFrame:
+    """Every device run from a 'start' to the next 'end', with its cycles of a 'heat' and the next 'cool'.
+
+    A cycle takes less than ``seconds``, and cycles don't overlap. Several starts may share an end.
+    """
+    cycle = P.Pattern.begin("heat", _named("heat")).followed_by("cool", _named("cool")).within(seconds)
+    pattern = P.Pattern.begin("start", _named("start")).repeated(cycle).followed_by("end", _named("end"))
+    return P.match_chain(device_events(spark, base_dir), pattern, KEY, ORDER, ID, TS).select(
+        KEY, "start_id", "end_id", F.col("repeats").alias("cycles"), F.col("first_id").alias("first_heat_id"),
+        F.col("last_id").alias("last_cool_id"))
+
+
 def pattern_within(spark: SparkSession, base_dir: str, seconds: float = 600) -> DataFrame:
     """A 'fault' followed by the device's next 'reset' within 10 minutes."""
     pattern = P.Pattern.begin("fault", _named("fault")).followed_by("reset", _named("reset")).within(seconds)
@@ -234,3 +246,31 @@ PATTERN_ITERATIVE_CONDITION_SQL = _ORDERED + """, m AS (
 SELECT m.device_id, m.start_id, e.event_id AS heat_id, e.temp - m.st AS rise
 FROM m JOIN ev e ON e.device_id = m.device_id AND e.rn = m.h_rn
 """
+
+HEATING_CYCLES_PER_RUN_SQL = """
+WITH ev AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY event_ts, event_id) AS n FROM device_events
+), ahead AS (
+    SELECT *, min(CASE WHEN name = 'cool' THEN n END) OVER later AS cool_n, min(CASE WHEN name = 'end' THEN n END) OVER later AS end_n
+    FROM ev WINDOW later AS (PARTITION BY device_id ORDER BY n ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+), heats AS (
+    SELECT h.device_id, h.n, h.event_id, h.cool_n, c.event_id AS cool_id, h.end_n
+    FROM ahead h JOIN ev c ON c.device_id = h.device_id AND c.n = h.cool_n
+    WHERE h.name = 'heat' AND epoch_us(c.event_ts) - epoch_us(h.event_ts) < 600000000 AND (h.end_n IS NULL OR h.cool_n < h.end_n)
+), runs AS (
+    SELECT s.device_id, s.n, s.event_id AS start_id, s.end_n, e.event_id AS end_id
+    FROM ahead s JOIN ev e ON e.device_id = s.device_id AND e.n = s.end_n WHERE s.name = 'start'
+), cycles AS (
+    -- heats before the same cool make one cycle, which the first of them after the start begins
+    SELECT r.device_id, r.start_id, h.cool_n, min(h.n) AS heat_n
+    FROM runs r JOIN heats h ON h.device_id = r.device_id AND h.n > r.n AND h.n < r.end_n
+    GROUP BY r.device_id, r.start_id, h.cool_n
+), totals AS (
+    SELECT device_id, start_id, count(*) AS cycles, min(heat_n) AS heat_n, max(cool_n) AS cool_n FROM cycles GROUP BY device_id, start_id
+)
+SELECT r.device_id, r.start_id, r.end_id, CAST(coalesce(t.cycles, 0) AS INTEGER) AS cycles,
+       h.event_id AS first_heat_id, c.event_id AS last_cool_id
+FROM runs r LEFT JOIN totals t ON t.device_id = r.device_id AND t.start_id = r.start_id
+LEFT JOIN ev h ON h.device_id = r.device_id AND h.n = t.heat_n
+LEFT JOIN ev c ON c.device_id = r.device_id AND c.n = t.cool_n
+"""

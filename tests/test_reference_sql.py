@@ -18,7 +18,7 @@ JOBS = [
     (rows, "parse_readings"), (rows, "union_reading_sources"), (rows, "side_outputs_split"),
     (text, "batch_word_count"), (text, "tokenize_lines"),
     (patterns, "pattern_start_next_followed_by"), (patterns, "pattern_one_or_more_until"),
-    (patterns, "pattern_iterative_condition"), (patterns, "pattern_timeouts"),
+    (patterns, "pattern_iterative_condition"), (patterns, "heating_cycles_per_run"), (patterns, "pattern_timeouts"),
 ]
 
 
