@@ -24,8 +24,13 @@ from kestrel.operators.state import (
     upsert_latest,
 )
 from kestrel.plans.inputs import VALID_READINGS_SQL, readings
+from kestrel.session import work_dir
+from kestrel.sinks.tables import merge_into
 from kestrel.sources.tables import read_table
 
+#: Partitions of the tables that rows are merged into by key.
+TABLE_PARTS = 16
+
 
 def rolling_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per reading: the sensor's max timestamp and min temperature so far."""
@@ -196,15 +201,27 @@ def rising_alert_as_written(spark: SparkSession, base_dir: str, delay: int = 10)
     return rise_timer_alerts(readings(spark, base_dir), delay, cancel_on_fall=False)
 
 
-def rule_versions_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current-rules table: alert-rule versions merged keeping each rule's newest version."""
-    return upsert_latest(None, read_table(spark, base_dir, "alert_rules"), "rule_id", "version")
+def rule_versions_upsert(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Merge alert-rule versions into the current-rules table at ``table``, which keeps each rule's newest version.
+
+    Without a place for it, the table is created in the work folder.
+    """
+    table = table or f"{work_dir(spark, 'current-rules')}/table"
+    versions = read_table(spark, base_dir, "alert_rules")
+    return merge_into(versions, table, F.pmod(F.xxhash64("rule_id"), F.lit(TABLE_PARTS)),
+                      lambda stored, rows: upsert_latest(stored, rows, "rule_id", "version"))
+
 
+def sensor_state_upsert(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Merge commands into the per-sensor state table at ``table``: setpoint, calibration, mute flag, last update.
 
-def sensor_state_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-sensor latest state from commands: setpoint, calibration, mute flag, last update."""
+    Without a place for it, the table is created in the work folder. It keeps when each value was set, so
+    commands can come in any order and more than once.
+    """
+    table = table or f"{work_dir(spark, 'sensor-state')}/table"
     cmds = read_table(spark, base_dir, "control_events", ["cmd_id", "sensor_id", "issued_at", "kind", "value"])
-    return command_state_view(merge_command_states(None, command_state_partials(cmds)))
+    return command_state_view(merge_into(command_state_partials(cmds), table, F.pmod(F.xxhash64("sensor_id"), F.lit(TABLE_PARTS)),
+                                         merge_command_states))
 
 
 # Reference SQL (DuckDB) for the jobs above; tests compare each job with it.

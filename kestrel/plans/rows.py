@@ -15,6 +15,8 @@ from kestrel.operators.parse import parse_readings as parse_readings_op
 from kestrel.operators.parse import with_reading
 from kestrel.operators.tasks import TaskResource, map_with_resource
 from kestrel.plans.inputs import TRIMMED_READINGS_SQL, VALID_READINGS_SQL, reading_lines, readings
+from kestrel.session import work_dir
+from kestrel.sinks.files import write_side_outputs
 from kestrel.sources.tables import read_table
 from kestrel.sources.topic import decoded_records, topic_readings, topic_records
 
@@ -88,13 +90,18 @@ def tagged_sink_output(spark: SparkSession, base_dir: str, label: str | None = "
     return r.select(F.lit(label).cast("string").alias("label"), "seq", "id", "timestamp", "temperature")
 
 
-def side_outputs_split(spark: SparkSession, base_dir: str, threshold: float = 30.0) -> DataFrame:
-    """Every raw line routed to exactly one output: 'high', 'low' or 'bad'."""
+def side_outputs_split(spark: SparkSession, base_dir: str, threshold: float = 30.0, folder: str | None = None) -> DataFrame:
+    """Write every raw line to exactly one output, 'high', 'low' or 'bad', in one pass, and return all three.
+
+    Each output has its own folder under ``folder``, which must not exist yet; by default it is in the work folder.
+    """
+    folder = folder or f"{work_dir(spark, 'side-outputs')}/outputs"
     parsed = with_reading(reading_lines(spark, base_dir), "line")
     output = (F.when(F.col("timestamp").isNull(), F.lit("bad"))
               .when(F.col("temperature") > F.lit(threshold), F.lit("high"))
               .otherwise(F.lit("low")))
-    return parsed.select("seq", output.alias("output"), "line")
+    write_side_outputs(parsed.select("seq", output.alias("output"), "line"), folder)
+    return spark.read.schema("seq long, line string, output string").parquet(folder).select("seq", "output", "line")
 
 
 def register_readings_view(spark: SparkSession, base_dir: str, name: str = READINGS_VIEW) -> str:
