@@ -87,9 +87,9 @@ class TextEncoder:
         first, *pieces = _GAP.split(text) if _WIDE_GAP.search(text) else text.replace("\n", " \n").split(" ")
         missing = set(pieces).difference(self.recent)
         if missing:
-            again = missing.intersection(self.older)
-            self._remember([(piece, self.older[piece]) for piece in again])
-            self._learn(missing - again)
+            again = [(piece, self.older[piece]) for piece in missing if piece in self.older]
+            self._remember(again)
+            self._learn(missing.difference(piece for piece, _ in again))
         ids = np.frombuffer(b"".join([*self._whole([first]), *map(self.recent.__getitem__, pieces)]), "<u4")
         if self.room < 0:
             self.recent, self.older, self.room = {}, self.recent, REMEMBERED // 2
