@@ -312,3 +312,16 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     joined = staged.join(carry, on=[*keys, ORDER_BUCKET], how="inner")
     merged = F.slice(F.concat(F.col("_nb_inner"), F.col("_nb_carry")), 1, k)
     return joined.select(*[F.col(c) for c in df.columns], merged.alias(name))
+
+
+def numbered(rows: DataFrame, order: list[str], name: str, after: int = 0) -> DataFrame:
+    """Add ``name``: ``after`` + 1, 2, 3, ... in an order without equals.
+
+    Ranges of the order are numbered apart and start after the sizes of the earlier ones, so no task gets all rows.
+    """
+    ranges = _materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    placed = ranges.withColumn("_within", within).join(F.broadcast(sizes), "_range")
+    return placed.withColumn(name, F.col("_before") + F.col("_within") + F.lit(after)).drop("_range", "_before", "_within")

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructField, StructType, LongType, StringType, Dou
 
 from kestrel.functions.epoch import epoch_seconds_to_timestamp, utc_date_text
 from kestrel.functions.text import space_tokens
+from kestrel.operators.ordered import numbered
 from kestrel.operators.parse import valid_readings, with_reading
 from kestrel.plans.inputs import VALID_READINGS_SQL as _READINGS_SQL
 from kestrel.plans.rows import sensor_stats_sql
@@ -39,7 +40,7 @@ from kestrel.streaming.runner import (
     run_foreach_batch,
     run_to_parquet,
 )
-from kestrel.streaming.state_tables import versions
+from kestrel.streaming.state_tables import StateTable, versions
 
 READING_SCHEMA = StructType([
     StructField("id", StringType()), StructField("timestamp", LongType()),
@@ -331,22 +332,34 @@ def streaming_word_count(spark: SparkSession, base_dir: str, batches: int = 4,
     text socket when ``socket=(host, port)`` is given (socket lines are
     numbered in arrival order).
     """
-    from kestrel.operators.rolling import running_count
-
     paths = paths or new_paths(spark, "word-stream")
     if socket is not None:
         host, port = socket
-        lines = (spark.readStream.format("socket").option("host", host).option("port", port).load()
-                 .select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")))
-    else:
-        lines = replay_stream(spark, base_dir, "word_lines", paths, "line_id", ("line_id", "line"),
-                              batches=batches, until=until)
-    tokens = lines.select("line_id", F.posexplode(space_tokens(F.col("line"))).alias("p", "word")) \
-        .select("line_id", (F.col("p") + 1).cast("int").alias("pos"), "word")
+        lines = spark.readStream.format("socket").option("host", host).option("port", port).load()
+        return running_word_totals(lines.select(F.col("value").alias("line")), paths)
+    return running_word_totals(replay_stream(spark, base_dir, "word_lines", paths, "line_id", ("line_id", "line"),
+                                             batches=batches, until=until), paths)
+
+
+def running_word_totals(lines: DataFrame, paths: StreamPaths) -> DataFrame:
+    """The running count of every token of a stream of lines: (line_id, pos, word, count).
+
+    Lines without a ``line_id`` are numbered as they arrive, across batches and restarts.
+    """
+    from kestrel.operators.rolling import running_count
+
+    spark = lines.sparkSession
     out_root, totals_root = paths.side("counts"), paths.side("totals")
+    counter = None if "line_id" in lines.columns else StateTable(spark, paths.side("counter"), "lines long")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if counter is not None:
+            last = counter.before(batch_id).first()
+            after = last.lines if last else 0
+            batch = numbered(batch.withColumn("_place", F.monotonically_increasing_id()), ["_place"], "line_id", after)
+            counter.write(spark.range(1).select(F.lit(after + batch.count()).cast("long").alias("lines")), batch_id)
+        batch = batch.select("line_id", F.posexplode(space_tokens(F.col("line"))).alias("p", "word")) \
+            .select("line_id", (F.col("p") + 1).cast("int").alias("pos"), "word").persist()
         previous = _latest_version(totals_root, below=batch_id)
         before = (spark.read.parquet(f"{totals_root}/v={previous}") if previous is not None
                   else spark.createDataFrame([], "word string, total long"))
@@ -359,7 +372,7 @@ def streaming_word_count(spark: SparkSession, base_dir: str, batches: int = 4,
         now.write.mode("overwrite").parquet(f"{totals_root}/v={batch_id}")
         batch.unpersist()
 
-    run_foreach_batch(tokens.writeStream.foreachBatch(per_batch), paths, spark=spark)
+    run_foreach_batch(lines.writeStream.foreachBatch(per_batch), paths, spark=spark)
     return spark.read.parquet(out_root).select("line_id", "pos", "word", F.col("count").cast("long"))
 
 
