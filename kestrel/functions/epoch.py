@@ -20,8 +20,8 @@ def _col(c: Column | str) -> Column:
 def floor_div(c: Column | str, d: int) -> Column:
     """Integer division rounding toward negative infinity."""
     x = _col(c)
-    exact_multiple = (x - F.pmod(x, F.lit(d))).cast("decimal(20,0)")
-    return (exact_multiple / F.lit(d)).cast("bigint")
+    below = (x < 0) & (F.pmod(x, F.lit(d)) != 0)
+    return F.call_function("div", x, F.lit(d)) - F.when(below, 1).otherwise(0)
 
 
 def floor_to_multiple(c: Column | str, d: int) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from kestrel.operators import words
 from kestrel.sources.tables import read_table
@@ -34,6 +35,24 @@ def distinct_upper_characters(spark: SparkSession, base_dir: str) -> DataFrame:
     return words.distinct_upper_characters(word_lines(spark, base_dir))
 
 
+def file_top_words(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+    """The ``top`` most frequent words of every file; among equals the smaller by code points comes first.
+
+    Words lie between spaces. Each task passes on only its own best of a file, so a large file isn't in one task.
+    """
+    lines = read_table(spark, base_dir, "word_lines", ["file_name", "line"])
+    counts = lines.select("file_name", F.explode(F.split("line", " ")).alias("word")).where("word <> ''").groupBy("file_name", "word").count()
+    best_first = Window.partitionBy("file_name").orderBy(F.desc("count"), "word")
+    return counts.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top).select("file_name", "rank", "word", "count")
+
+
+FILE_TOP_WORDS_SQL = """
+WITH words AS (SELECT file_name, unnest(string_split(line, ' ')) AS word FROM word_lines),
+counts AS (SELECT file_name, word, count(*) AS count FROM words WHERE word <> '' GROUP BY ALL)
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY count DESC, word) AS rank, word, count
+FROM counts QUALIFY rank <= 10
+"""
+
 # Reference SQL (DuckDB) for the jobs above. Tokens follow JVM split rules:
 # an empty line is one empty token, trailing spaces produce no tokens.
 _TOKENS = """

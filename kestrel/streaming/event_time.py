@@ -45,15 +45,15 @@ class Clock:
         return before, max(max(seen, default=MIN_LONG) - self.delay, MIN_LONG)
 
 
-def _save(rows: DataFrame, folder: str, batch_id: int) -> None:
+def save(rows: DataFrame, folder: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def _written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema + ", batch_id long").parquet(folder).drop("batch_id")
 
 
-def _at_end(rows: DataFrame, folder: str) -> DataFrame:
+def at_end(rows: DataFrame, folder: str) -> DataFrame:
     """What is left when the input has ended: written apart, as a resumed stream may have more to say."""
     rows.write.mode("overwrite").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
@@ -117,20 +117,20 @@ def window_updates_stream(spark: SparkSession, base_dir: str, size: int = 5, del
         before, watermark = clock.advance(batch, "timestamp", batch_id)
         marked = assign_windows(bounded_watermark(batch, delay, newest_before=before), size)
         classed = classify_lateness(marked, lateness).persist()
-        _save(classed.where(F.col("class") == DROPPED).drop("class"), paths.side("late"), batch_id)
+        save(classed.where(F.col("class") == DROPPED).drop("class"), paths.side("late"), batch_id)
         results, kept = window_emissions(windows.before(batch_id), classed, watermark, lateness)
-        _save(results, paths.output, batch_id)
+        save(results, paths.output, batch_id)
         windows.write(kept, batch_id)
         classed.unpersist()
         batch.unpersist()
 
     run_foreach_batch(valid_readings(lines).writeStream.foreachBatch(per_batch), paths, spark=spark)
-    results = _written(spark, paths.output, _EMISSION)
+    results = written(spark, paths.output, _EMISSION)
     if until is not None:
         return results
     left = windows.before(END).where("emissions = 0").select(
         "id", "window_start", F.lit(1).alias("emission"), "max_timestamp", "min_temperature", "readings")
-    return results.unionByName(_at_end(left, paths.side("closed-at-end")))
+    return results.unionByName(at_end(left, paths.side("closed-at-end")))
 
 
 # ---------------------------------------------------------------- patterns with a time limit
@@ -177,23 +177,23 @@ def fault_reset_stream(spark: SparkSession, base_dir: str, first: str = "fault",
         before, watermark = clock.advance(batch, "time", batch_id)
         marked = bounded_watermark(batch, delay, "time", ["event_id"], newest_before=before).persist()
         late = F.coalesce(F.col("time") <= F.col("watermark"), F.lit(False))
-        _save(marked.where(late), paths.side("late"), batch_id)
+        save(marked.where(late), paths.side("late"), batch_id)
         known = waiting.before(batch_id).unionByName(marked.where(~late & F.col("name").isin(first, then)).drop("watermark")).persist()
         passed = F.col("time") <= F.lit(watermark)
         done = settled(known.where(passed), first, then, within, watermark).persist()
-        _save(outcomes(done, "matched"), paths.side("matched"), batch_id)
-        _save(outcomes(done, "timeout"), paths.side("timeouts"), batch_id)
+        save(outcomes(done, "matched"), paths.side("matched"), batch_id)
+        save(outcomes(done, "timeout"), paths.side("timeouts"), batch_id)
         waiting.write(known.where(~passed).unionByName(done.where("status is null").select(known.columns)), batch_id)
         for rows in (done, known, marked, batch):
             rows.unpersist()
 
     run_foreach_batch(events.writeStream.foreachBatch(per_batch), paths, spark=spark)
-    results = _written(spark, paths.side("matched"), _OUTCOME).unionByName(_written(spark, paths.side("timeouts"), _OUTCOME))
+    results = written(spark, paths.side("matched"), _OUTCOME).unionByName(written(spark, paths.side("timeouts"), _OUTCOME))
     if until is not None:
         return results
     last = settled(waiting.before(END), first, then, within, END)
-    return results.unionByName(_at_end(outcomes(last, "matched"), paths.side("matched-at-end"))).unionByName(
-        _at_end(outcomes(last, "timeout"), paths.side("timeouts-at-end")))
+    return results.unionByName(at_end(outcomes(last, "matched"), paths.side("matched-at-end"))).unionByName(
+        at_end(outcomes(last, "timeout"), paths.side("timeouts-at-end")))
 
 
 # ---------------------------------------------------------------- running extremes
@@ -221,15 +221,15 @@ def rolling_route_stream(spark: SparkSession, base_dir: str, threshold: float =
         lowest = F.least("known.min_temperature", "min_temperature").alias("min_temperature")
         rolled = rolling_reduce(batch).join(known, "id", "left").select("seq", "id", newest, lowest).persist()
         high = F.col("min_temperature") > threshold
-        _save(rolled.where(high).withColumn("status", F.lit(WARNING_STATUS)), paths.side("high"), batch_id)
-        _save(rolled.where(~high).withColumn("status", F.lit(NORMAL_STATUS)), paths.side("low"), batch_id)
+        save(rolled.where(high).withColumn("status", F.lit(WARNING_STATUS)), paths.side("high"), batch_id)
+        save(rolled.where(~high).withColumn("status", F.lit(NORMAL_STATUS)), paths.side("low"), batch_id)
         met = batch.groupBy("id").agg(F.max("timestamp").alias("max_timestamp"), F.min("temperature").alias("min_temperature"))
         sensors.write(met.join(known, "id", "left").select("id", newest, lowest), batch_id)
         rolled.unpersist()
         batch.unpersist()
 
     run_foreach_batch(valid_readings(lines).writeStream.foreachBatch(per_batch), paths, spark=spark)
-    return _written(spark, paths.side("high"), _ROUTED).unionByName(_written(spark, paths.side("low"), _ROUTED))
+    return written(spark, paths.side("high"), _ROUTED).unionByName(written(spark, paths.side("low"), _ROUTED))
 
 
 # Reference SQL (DuckDB) for the final tables.

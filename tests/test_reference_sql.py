@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff_frames, duckdb_frame
-from kestrel.plans import corrections, keyed, patterns, rows, rules, text, windows
+from kestrel.plans import corrections, keyed, patterns, reports, rows, rules, text, windows
 
 JOBS = [
     (windows, "tumbling_window_late_output"), (windows, "lateness_classes"), (windows, "session_window"),
@@ -17,6 +17,8 @@ JOBS = [
     (keyed, "rising_alert"), (keyed, "rising_alert_as_written"),
     (rows, "parse_readings"), (rows, "union_reading_sources"), (rows, "side_outputs_split"),
     (corrections, "late_reading_corrections"), (rules, "alert_rule_backtest"), (keyed, "rule_versions_upsert"),
+    (reports, "over_limit_episodes"), (reports, "minute_series"), (reports, "device_outage_report"), (reports, "alert_incidents"),
+    (reports, "sensor_drift"), (reports, "sensor_registry_check"), (text, "file_top_words"),
     (text, "batch_word_count"), (text, "tokenize_lines"),
     (patterns, "pattern_start_next_followed_by"), (patterns, "pattern_one_or_more_until"),
     (patterns, "pattern_iterative_condition"), (patterns, "heating_cycles_per_run"), (patterns, "pattern_timeouts"),
