@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from kestrel.operators.state import (
 )
 from kestrel.plans.inputs import VALID_READINGS_SQL, readings
 from kestrel.session import work_dir
+from kestrel.sinks.kv import HashClient, upsert_hash, upsert_hash_table
 from kestrel.sinks.tables import merge_into
 from kestrel.sources.tables import read_table
 
@@ -183,11 +184,20 @@ def broadcast_rule_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return hits.where(broken).select("seq", "id", "rule_id", "kind", "threshold", "temperature")
 
 
-def latest_temperature_hash(spark: SparkSession, base_dir: str, hash_name: str = "sensor_temp") -> DataFrame:
-    """Rows of the key-value hash: the latest temperature of every sensor as JVM text."""
+def latest_temperature_hash(spark: SparkSession, base_dir: str, hash_name: str = "sensor_temp", table: str | None = None,
+                            client: Callable[[], HashClient] | None = None) -> DataFrame:
+    """Upsert the latest temperature of every sensor, as JVM text, into a key-value hash and return its rows.
+
+    ``client`` makes a client of the external store that holds the hash. Without one it is a table, at ``table``
+    or in the work folder. Running it again leaves the same contents.
+    """
     latest = readings(spark, base_dir).groupBy("id").agg(F.max_by("temperature", "seq").alias("t"))
-    return latest.select(F.lit(hash_name).alias("hash"), F.col("id").alias("field"),
-                         double_to_jvm_text(F.col("t")).alias("value"))
+    rows = latest.select(F.lit(hash_name).alias("hash"), F.col("id").alias("field"), double_to_jvm_text(F.col("t")).alias("value"))
+    if client is None:
+        return upsert_hash_table(rows, table or f"{work_dir(spark, 'hash')}/table").where(F.col("hash") == hash_name)
+    rows = rows.checkpoint()
+    upsert_hash(rows, client)
+    return rows
 
 
 def rising_alert(spark: SparkSession, base_dir: str, delay: int = 10) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import patterns as P
 from kestrel.operators.next_greater import first_greater_later
+from kestrel.sinks.files import stored_outputs
 from kestrel.sources.tables import read_table
 
 KEY, ID, TS = "device_id", "event_id", "event_ts"
@@ -77,18 +78,21 @@ def pattern_within(spark: SparkSession, base_dir: str, seconds: float = 600) ->
     return m.select(KEY, "fault_id", "reset_id", gap.alias("seconds"))
 
 
-def pattern_timeouts(spark: SparkSession, base_dir: str, seconds: int = 600) -> DataFrame:
-    """Fault-then-reset within 10 minutes; unmatched faults come back as timed-out partial matches."""
+def pattern_timeouts(spark: SparkSession, base_dir: str, seconds: int = 600, folder: str | None = None) -> DataFrame:
+    """Fault-then-reset within 10 minutes; unmatched faults come back as timed-out partial matches.
+
+    Matches and timeouts are stored apart under ``folder``, which must not exist yet; by default it is in the work folder.
+    """
     ev = device_events(spark, base_dir)
     looked = P.first_following(ev, KEY, ORDER, _named("reset"), [ID, TS], "_reset")
     faults = looked.where(_named("fault"))
     ok = F.col("_reset").isNotNull() & (
         F.unix_micros(F.col(f"_reset.{TS}")) - F.unix_micros(F.col(TS)) < F.lit(seconds * 1_000_000))
-    return faults.select(
+    return stored_outputs(faults.select(
         KEY, F.col(ID).alias("fault_id"),
         F.when(ok, F.lit("matched")).otherwise(F.lit("timeout")).alias("status"),
         F.when(ok, F.col(f"_reset.{ID}")).alias("reset_id"),
-        F.when(~ok, F.col(TS) + F.make_dt_interval(secs=F.lit(seconds))).alias("expires_at"))
+        F.when(~ok, F.col(TS) + F.make_dt_interval(secs=F.lit(seconds))).alias("expires_at")), "fault-outcomes", folder, "status")
 
 
 def pattern_followed_by_any(spark: SparkSession, base_dir: str, seconds: float = 300) -> DataFrame:

@@ -15,17 +15,19 @@ from kestrel.operators.parse import parse_readings as parse_readings_op
 from kestrel.operators.parse import with_reading
 from kestrel.operators.tasks import TaskResource, map_with_resource
 from kestrel.plans.inputs import TRIMMED_READINGS_SQL, VALID_READINGS_SQL, reading_lines, readings
-from kestrel.session import work_dir
-from kestrel.sinks.files import write_side_outputs
+from kestrel.sinks.files import stored_outputs
 from kestrel.sources.tables import read_table
 from kestrel.sources.topic import decoded_records, topic_readings, topic_records
 
 READINGS_VIEW = "sensor_readings"
 
 
-def parse_readings(spark: SparkSession, base_dir: str, on_error: str = "quarantine") -> DataFrame:
-    """Every non-empty line as a typed reading ('ok') or a quarantined raw line ('bad')."""
-    return parse_readings_op(reading_lines(spark, base_dir), on_error=on_error)
+def parse_readings(spark: SparkSession, base_dir: str, on_error: str = "quarantine", folder: str | None = None) -> DataFrame:
+    """Store every non-empty line as a typed reading ('ok') or a quarantined raw line ('bad'), and return both.
+
+    Each status has its own folder under ``folder``, which must not exist yet; by default it is in the work folder.
+    """
+    return stored_outputs(parse_readings_op(reading_lines(spark, base_dir), on_error=on_error), "parsed", folder, "status")
 
 
 def parse_readings_trimmed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,10 +86,10 @@ def rich_map_int_narrowing(spark: SparkSession, base_dir: str,
     return map_with_resource(r, _narrow_batch, "seq long, value int", resource_factory)
 
 
-def tagged_sink_output(spark: SparkSession, base_dir: str, label: str | None = "stream2") -> DataFrame:
-    """Parsed readings labelled for an output (null label when none is given)."""
+def tagged_sink_output(spark: SparkSession, base_dir: str, label: str | None = "stream2", folder: str | None = None) -> DataFrame:
+    """Store the parsed readings labelled for an output (null label when none is given), and return them."""
     r = readings(spark, base_dir)
-    return r.select(F.lit(label).cast("string").alias("label"), "seq", "id", "timestamp", "temperature")
+    return stored_outputs(r.select(F.lit(label).cast("string").alias("label"), "seq", "id", "timestamp", "temperature"), "tagged", folder)
 
 
 def side_outputs_split(spark: SparkSession, base_dir: str, threshold: float = 30.0, folder: str | None = None) -> DataFrame:
@@ -95,13 +97,11 @@ def side_outputs_split(spark: SparkSession, base_dir: str, threshold: float = 30
 
     Each output has its own folder under ``folder``, which must not exist yet; by default it is in the work folder.
     """
-    folder = folder or f"{work_dir(spark, 'side-outputs')}/outputs"
     parsed = with_reading(reading_lines(spark, base_dir), "line")
     output = (F.when(F.col("timestamp").isNull(), F.lit("bad"))
               .when(F.col("temperature") > F.lit(threshold), F.lit("high"))
               .otherwise(F.lit("low")))
-    write_side_outputs(parsed.select("seq", output.alias("output"), "line"), folder)
-    return spark.read.schema("seq long, line string, output string").parquet(folder).select("seq", "output", "line")
+    return stored_outputs(parsed.select("seq", output.alias("output"), "line"), "side-outputs", folder, "output")
 
 
 def register_readings_view(spark: SparkSession, base_dir: str, name: str = READINGS_VIEW) -> str:

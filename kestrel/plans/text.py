@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import words
+from kestrel.sinks.files import stored_outputs
 from kestrel.sources.tables import read_table
 
 
@@ -19,9 +20,9 @@ def tokenize_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return words.tokenize(word_lines(spark, base_dir))
 
 
-def batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Case-sensitive count of every token over all lines."""
-    return words.word_count(words.tokenize(word_lines(spark, base_dir)))
+def batch_word_count(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Store the case-sensitive count of every token over all lines, and return it."""
+    return stored_outputs(words.word_count(words.tokenize(word_lines(spark, base_dir))), "word-count", folder)
 
 
 def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:

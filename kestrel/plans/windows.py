@@ -16,6 +16,7 @@ from kestrel.operators.watermarks import (
 from kestrel.operators.ordered import Running, running_aggregates
 from kestrel.operators.sizing import bounded_broadcast
 from kestrel.plans.inputs import TRIMMED_READINGS_SQL, VALID_READINGS_SQL, readings
+from kestrel.sinks.files import stored_outputs
 from kestrel.sources.tables import read_table
 from kestrel.sources.topic import topic_readings, topic_records
 
@@ -43,9 +44,13 @@ def tumbling_windows_with_late_output(readings_df: DataFrame, size: int = 5, del
     return windows, late
 
 
-def tumbling_window_late_output(spark: SparkSession, base_dir: str) -> DataFrame:
-    """5 s windows per sensor, 20 s watermark delay, 1 s allowed lateness: final window values."""
-    windows, _ = tumbling_windows_with_late_output(readings(spark, base_dir))
+def tumbling_window_late_output(spark: SparkSession, base_dir: str, late_folder: str | None = None) -> DataFrame:
+    """5 s windows per sensor, 20 s watermark delay, 1 s allowed lateness: final window values.
+
+    Readings that come later are stored in ``late_folder``, which must not exist yet; by default it is in the work folder.
+    """
+    windows, late = tumbling_windows_with_late_output(readings(spark, base_dir))
+    stored_outputs(late, "late-readings", late_folder)
     return windows
 
 

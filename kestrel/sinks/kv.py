@@ -14,8 +14,13 @@ import os
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kestrel.session import ship_package
+from kestrel.sinks.tables import merge_into, replace_rows
+
+#: Parts of a stored hash; an upsert rewrites the parts that its fields fall into.
+HASH_PARTS = 16
 
 
 class HashClient:
@@ -95,10 +100,16 @@ def upsert_hash(df: DataFrame, client_factory: Callable[[], HashClient], batch_s
     df.select("hash", "field", "value").foreachPartition(write_partition)
 
 
-def upsert_hash_stream(df: DataFrame, client_factory: Callable[[], HashClient]):
-    """A ``foreachBatch`` function that upserts each micro-batch's latest values."""
+def upsert_hash_table(df: DataFrame, path: str) -> DataFrame:
+    """Upsert (hash, field, value) rows, one per field, into a hash stored as a table, and return all of it."""
+    part = F.pmod(F.xxhash64("hash", "field"), F.lit(HASH_PARTS))
+    return merge_into(df.select("hash", "field", "value"), path, part, replace_rows("hash", "field"))
+
+
+def upsert_hash_stream(df: DataFrame, client_factory: Callable[[], HashClient], order: str):
+    """A ``foreachBatch`` function that upserts each micro-batch's latest value, by ``order``, of every field."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_hash(batch, client_factory)
+        upsert_hash(batch.groupBy("hash", "field").agg(F.max_by("value", order).alias("value")), client_factory)
 
     return per_batch

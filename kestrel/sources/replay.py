@@ -4,11 +4,11 @@ Offsets are values of the order column (``seq`` for the line feed): an offset
 ``pos`` means every row with ``order <= pos`` has been served. Each
 micro-batch covers the next range of the order column, at most ``span``
 wide, split into ``numPartitions`` sub-ranges read in parallel by executors.
-Rows are read with PyArrow, filtered on the order column, so each task reads
-only the row groups whose statistics overlap its range.
+Rows are read with PyArrow, filtered on the order column, so each task opens
+only the files whose range overlaps its own, and reads only such row groups.
 
-The driver only ever reads Parquet footers (for the column's minimum and
-maximum). The last committed offset is written to ``progressPath`` so that
+The driver only ever reads Parquet footers, once and several at a time, for
+the column's minimum and maximum in every file. The last committed offset is written to ``progressPath`` so that
 a restarted query, which Spark resumes from its checkpointed offsets,
 continues where it stopped; ranges are replayed exactly, so a retried batch
 reads the same rows.
@@ -49,10 +49,15 @@ def _spark_type(arrow_type) -> str:
     raise TypeError(f"unsupported column type {text}")
 
 
-def _dataset(path: str):
+def _dataset(path: str, files: list[str] | None = None):
+    """The stored table, or some ``files`` of it, named as its file system names them."""
     import pyarrow.dataset as ds
+    from pyarrow import fs
 
-    return ds.dataset(path, format="parquet")
+    if not files:
+        return ds.dataset(path, format="parquet")
+    filesystem = fs.FileSystem.from_uri(path)[0] if "://" in path else fs.LocalFileSystem()
+    return ds.dataset(files, format="parquet", filesystem=filesystem)
 
 
 def _as_int(value) -> int:
@@ -68,19 +73,20 @@ def _as_int(value) -> int:
     return int(value)
 
 
-def _order_range(path: str, column: str) -> tuple[int | None, int | None]:
-    """Minimum and maximum of the order column from Parquet footers only."""
-    lo = hi = None
-    for fragment in _dataset(path).get_fragments():
+def _file_ranges(path: str, column: str) -> list[tuple[str, int | None, int | None]]:
+    """(file, minimum, maximum) of the order column for every file with rows, from Parquet footers; None where unknown."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def of_file(fragment) -> tuple[str, int | None, int | None] | None:
         md = fragment.metadata
         idx = md.schema.to_arrow_schema().get_field_index(column)
-        for g in range(md.num_row_groups):
-            stats = md.row_group(g).column(idx).statistics
-            if stats is None or not stats.has_min_max:
-                raise ValueError(f"{column} lacks statistics; pass minOrder and maxOrder")
-            lo = _as_int(stats.min) if lo is None else min(lo, _as_int(stats.min))
-            hi = _as_int(stats.max) if hi is None else max(hi, _as_int(stats.max))
-    return lo, hi
+        groups = [md.row_group(g).column(idx).statistics for g in range(md.num_row_groups) if md.row_group(g).num_rows]
+        if any(stats is None or not stats.has_min_max for stats in groups):
+            return fragment.path, None, None
+        return (fragment.path, min(_as_int(s.min) for s in groups), max(_as_int(s.max) for s in groups)) if groups else None
+
+    with ThreadPoolExecutor(16) as pool:
+        return [found for found in pool.map(of_file, _dataset(path).get_fragments()) if found]
 
 
 class _Progress:
@@ -112,9 +118,9 @@ class _Progress:
 
 
 class _RangePartition(InputPartition):
-    def __init__(self, lo: int, hi: int):
+    def __init__(self, lo: int, hi: int, files: list[str]):
         super().__init__((lo, hi))
-        self.lo, self.hi = lo, hi
+        self.lo, self.hi, self.files = lo, hi, files
 
 
 class TableReplayReader(DataSourceStreamReader):
@@ -124,10 +130,11 @@ class TableReplayReader(DataSourceStreamReader):
         self.columns = columns
         self.parts = int(options.get("numPartitions", "4"))
         lo, hi = options.get("minOrder"), options.get("maxOrder")
-        if lo is None or hi is None:
-            stored_lo, stored_hi = _order_range(self.path, self.order)
-            lo = stored_lo if lo is None else lo
-            hi = stored_hi if hi is None else hi
+        self.files = _file_ranges(self.path, self.order)
+        if (lo is None or hi is None) and any(first is None for _, first, _ in self.files):
+            raise ValueError(f"{self.order} lacks statistics; pass minOrder and maxOrder")
+        lo = min((first for _, first, _ in self.files), default=None) if lo is None else lo
+        hi = max((last for _, _, last in self.files), default=None) if hi is None else hi
         self.lo = int(lo) if lo is not None else 0
         self.hi = int(hi) if hi is not None else -1
         batches = int(options.get("batches", "1"))
@@ -160,13 +167,23 @@ class TableReplayReader(DataSourceStreamReader):
         if hi <= lo:
             return []
         width = max(1, math.ceil((hi - lo) / self.parts))
-        return [_RangePartition(a, min(hi, a + width)) for a in range(lo, hi, width)]
+        near = self._overlapping(self.files, lo, hi)
+        return [_RangePartition(a, min(hi, a + width), [name for name, _, _ in self._overlapping(near, a, min(hi, a + width))])
+                for a in range(lo, hi, width)]
+
+    @staticmethod
+    def _overlapping(files: list, lo: int, hi: int) -> list:
+        return [file for file in files if file[1] is None or (file[1] <= hi and file[2] > lo)]
+
+    def __getstate__(self) -> dict:
+        """What goes to the tasks: their partitions name their files, so the list of all stays here."""
+        return {**self.__dict__, "files": []}
 
     def read(self, partition: _RangePartition) -> Iterator:
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        data = _dataset(self.path)
+        data = _dataset(self.path, partition.files)
         col = pc.field(self.order)
         otype = data.schema.field(self.order).type
         if pa.types.is_timestamp(otype):
@@ -174,13 +191,13 @@ class TableReplayReader(DataSourceStreamReader):
             hi = pa.scalar(partition.hi, type=pa.timestamp("us", tz=otype.tz)).cast(otype)
         else:
             lo, hi = partition.lo, partition.hi
-        table = data.to_table(columns=self.columns, filter=(col > lo) & (col <= hi))
-        table = table.sort_by(self.order)
-        yield from table.to_batches()
+        if partition.files:
+            yield from data.to_table(columns=self.columns, filter=(col > lo) & (col <= hi)).sort_by(self.order).to_batches()
         if self.end_marker is not None and partition.lo < self.hi <= partition.hi:
             row = {c: self.end_marker.get(c) for c in self.columns}
             row[self.order] = self.hi
-            yield pa.Table.from_pylist([row], schema=table.schema).to_batches()[0]
+            schema = pa.schema([data.schema.field(name) for name in self.columns])
+            yield pa.Table.from_pylist([row], schema=schema).to_batches()[0]
 
     def commit(self, end: dict) -> None:
         self.progress.save(int(end["pos"]))

@@ -50,3 +50,29 @@ def test_csv_rows_with_more_fields_stay(spark, tmp_path):
     path.write_text("a,1,2.5\nb,2,3.0,ok\n\nc,x,1.0\nd,4\ne,,5.0\n")
     table = csv_table(spark, str(path), "id string, timestamp long, temperature double")
     assert sorted(map(tuple, table.collect())) == [("a", 1, 2.5), ("b", 2, 3.0), ("e", None, 5.0)]
+
+
+def test_jobs_store_their_outputs(spark, data_root, tmp_path):
+    from kestrel.plans import keyed, patterns, rows, windows
+
+    base = os.path.join(data_root, "sf0.001")
+    parsed = rows.parse_readings(spark, base, folder=str(tmp_path / "parsed"))
+    assert spark.read.parquet(str(tmp_path / "parsed/status=bad")).count() == parsed.where("status = 'bad'").count() > 0
+    patterns.pattern_timeouts(spark, base, folder=str(tmp_path / "faults"))
+    assert sorted(n for n in os.listdir(tmp_path / "faults") if "=" in n) == ["status=matched", "status=timeout"]
+    windows.tumbling_window_late_output(spark, base, str(tmp_path / "late"))
+    assert spark.read.parquet(str(tmp_path / "late")).count() == windows.late_readings(spark, base).count() > 0
+    once = sorted(map(tuple, keyed.latest_temperature_hash(spark, base, table=str(tmp_path / "hash")).collect()))
+    again = sorted(map(tuple, keyed.latest_temperature_hash(spark, base, table=str(tmp_path / "hash")).collect()))
+    assert once == again and len(once) == len({row[1] for row in once})
+    outside = keyed.latest_temperature_hash(spark, base, client=partial(FileHashClient, str(tmp_path / "store")))
+    assert FileHashClient.read(str(tmp_path / "store"), "sensor_temp") == {row.field: row.value for row in outside.collect()}
+
+
+def test_hash_stream_keeps_the_latest_value_of_a_batch(spark, tmp_path):
+    from kestrel.sinks.kv import upsert_hash_stream
+
+    # Made-up updates, the latest one first.
+    batch = spark.createDataFrame([("h", "a", "new", 2), ("h", "a", "old", 1), ("h", "b", "only", 1)], "hash string, field string, value string, seq long")
+    upsert_hash_stream(batch, partial(FileHashClient, str(tmp_path)), "seq")(batch, 0)
+    assert FileHashClient.read(str(tmp_path), "h") == {"a": "new", "b": "only"}

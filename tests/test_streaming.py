@@ -157,3 +157,14 @@ def test_topic_keeps_late_records_and_drops_late_copies(spark, tmp_path):
     jobs.new_records(rows_of((0, 5, 9), (0, 6, 9)), 0, [table]).write.parquet(f"{table}/batch_id=0")
     late = jobs.new_records(rows_of((0, 4, 6), (0, 5, 20), (1, 5, 9), (1, 5, 9)), 1, [table])
     assert sorted(map(tuple, late.collect())) == [(0, 4, 6), (1, 5, 9)]
+
+
+def test_replay_tasks_open_only_their_own_files(spark, tmp_path):
+    from kestrel.sources.replay import TableReplayReader
+
+    spark.range(0, 400, 1, 4).withColumnRenamed("id", "seq").write.parquet(str(tmp_path / "t"))
+    reader = TableReplayReader({"path": str(tmp_path / "t"), "numPartitions": "8"}, ["seq"])
+    tasks = reader.partitions({"pos": -1}, {"pos": 399})
+    assert len(tasks) == 8 and {len(task.files) for task in tasks} == {1}
+    (tmp_path / "t" / os.path.basename(tasks[-1].files[0])).write_bytes(b"not a table any more")  # made-up damage
+    assert [row for batch in reader.read(tasks[0]) for row in batch["seq"].to_pylist()] == list(range(50))

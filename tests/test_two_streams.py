@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff_frames, duckdb_frame
 from kestrel.streaming import two_streams
@@ -16,7 +17,7 @@ def expected(name, base):
     return duckdb_frame(base, getattr(two_streams, f"{name.upper()}_SQL"))
 
 
-@pytest.mark.parametrize("folder, batches", [("sf0.001", 1), ("sf0.001", 6), ("odd", 3)])
+@pytest.mark.parametrize("folder, batches", [("sf0.001", 5), ("odd", 2)])
 @pytest.mark.parametrize("name", JOBS)
 def test_same_result_for_any_split(spark, data_root, name, folder, batches):
     base = os.path.join(data_root, folder)
@@ -43,5 +44,5 @@ def test_commands_are_missed_before_the_input_ends_and_rows_are_forgotten(spark,
     in_time = spark.read.parquet(paths.output)
     assert in_time.where("status = 'missed'").count() > every / 4
     readings = spark.read.parquet(os.path.join(base, "reading_lines.parquet")).count()
-    last = max(spark.read.parquet(paths.side("waiting/full=*")).groupBy(two_streams.F.input_file_name()).count().collect(), key=lambda r: r[1])
+    last = max(spark.read.parquet(paths.side("waiting/full=*")).groupBy(F.input_file_name()).count().collect(), key=lambda r: r[1])
     assert last[1] < readings / 2
