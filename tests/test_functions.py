@@ -92,3 +92,11 @@ def test_line_breaks_at_the_end_of_fields(spark):
         long_text_to_long("a").alias("a"), decimal_text_to_double("b").alias("b"), jvm_split_fields("c").alias("c"),
         space_tokens("d").alias("d"), jvm_trim("e").alias("e")).first()
     assert tuple(row) == (None, None, ["a", "1", "2", "", "\r"], ["word", "", "\r"], "x \u0085")
+
+
+def test_floor_division_holds_at_the_ends_of_the_64_bit_range(spark):
+    from kestrel.functions.epoch import floor_div
+
+    values = [-(1 << 63), -61, -60, -59, -1, 0, 1, 59, 60, (1 << 63) - 1]
+    rows = spark.createDataFrame([(v,) for v in values], "v long").select("v", floor_div("v", 60).alias("q")).collect()
+    assert {row.v: row.q for row in rows} == {v: v // 60 for v in values}
