@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kestrel.session import ship_package, work_dir
+from kestrel.session import ship_package, written
 
 #: Text bytes that one task of a text-heavy stage should get.
 TASK_BYTES = 32 << 20
@@ -29,13 +29,6 @@ def fields(df: DataFrame, without: str, added: str) -> StructType:
     return StructType([field for field in df.schema if field.name != without] + StructType.fromDDL(added).fields)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The rows as a table in the shared work folder: lineage ends there and lost executors do no harm."""
-    path = f"{work_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def task_count(df: DataFrame, task_bytes: int = TASK_BYTES) -> int:
     """Shuffle partitions for the rows of `df`: the session's number, more where tasks would exceed `task_bytes`.
 

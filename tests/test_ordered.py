@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kestrel.operators.ordered import Running, neighbours, running_aggregates
+from kestrel.operators.ordered import Running, neighbours, previous_value, running_aggregates
+from kestrel.operators.windows import session_windows
 
 
 def brute(rows, reverse, include_current):
@@ -53,3 +54,21 @@ def test_global_prefix_and_neighbours(spark):
         mine = [r for r in rows if r[1] == key]
         for i, (seq, _, _) in enumerate(mine):
             assert got[seq] == [mine[j][2] for j in range(i - 1, max(-1, i - 5), -1)]
+
+
+def test_scans_over_scanned_rows_count_buckets_by_real_size(spark, monkeypatch):
+    asked, kind = [], type(spark.range(1))
+    quantiles = kind.approxQuantile
+    monkeypatch.setattr(kind, "approxQuantile", lambda df, name, cuts, error: asked.append(len(cuts)) or quantiles(df, name, cuts, error))
+    spark.conf.set("spark.kestrel.order.bucketBytes", "20000")
+    try:
+        rows = spark.range(2000).selectExpr("id AS seq", "id % 7 AS k", "id * 10 + id % 3 AS timestamp")
+        followed = previous_value(rows, ["k"], ["seq"], F.col("timestamp"), "before")
+        got = session_windows(followed, ["k"], 69).groupBy("k", "session_start").count()
+        sizes = sorted(row["count"] for row in got.collect())
+    finally:
+        spark.conf.unset("spark.kestrel.order.bucketBytes")
+    times = {k: [i * 10 + i % 3 for i in range(k, 2000, 7)] for k in range(7)}
+    cuts = {k: [0, *[i for i in range(1, len(t)) if t[i] - t[i - 1] > 69], len(t)] for k, t in times.items()}
+    assert sizes == sorted(b - a for c in cuts.values() for a, b in zip(c, c[1:]))
+    assert asked and max(asked) < 100
