@@ -1,7 +1,13 @@
+import random
+
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fixtures import SENSOR_ROWS, WORD_LINES, readings_df
-from kestrel.operators import routing, words
+from kestrel.operators import routing, timers, words
 from kestrel.operators.alerts import jump_alerts
 from kestrel.operators.rolling import rolling_reduce
 from kestrel.operators.state import last_values
@@ -45,8 +51,6 @@ def test_rise_alerts_with_and_without_cancel(spark):
 
 
 def test_rise_alerts_match_sequential_replay(spark, buckets):
-    import random
-
     rnd = random.Random(7)
     rows, seq = [], 0
     for key in ["a", "b", "c"]:
@@ -99,3 +103,27 @@ def test_distinct_upper_characters(spark):
     chars = {r["ch"] for r in words.distinct_upper_characters(lines).collect()}
     assert chars == set("HELOWRDSTA") | {"́"}
     assert "h" not in chars
+
+
+@pytest.mark.parametrize("cancel", [True, False])
+def test_rise_alerts_are_the_same_however_readings_are_dealt(cancel):
+    """Sorted readings cut anywhere into ranges and batches, also inside a sensor and between equal times."""
+    rnd = random.Random(11)
+    for trial in range(150):
+        delay, rows = rnd.choice([0, 1, 10, 40]), []
+        for key in ["a", "b", "c"][:rnd.randint(1, 3)]:
+            t = rnd.randint(-5, 5)
+            for _ in range(rnd.randint(1, 60)):
+                t += rnd.choice([0, 0, 1, 1, 2, 12 if trial % 2 else 1])
+                rows.append((len(rows), key, t, float(rnd.randint(0, 4) if trial % 3 else len(rows))))
+        cuts = [0, *sorted(rnd.sample(range(len(rows) + 1), min(rnd.randint(0, 6), len(rows)))), len(rows)]
+        ranges = [[pa.RecordBatch.from_pydict({"key": [r[1] for r in part], "time": pa.array([r[2] for r in part], pa.int64()),
+                                               "value": [r[3] for r in part], "range": [k] * len(part)})
+                   for part in (rows[a:b][i:i + 7] for i in range(0, b - a, 7))] for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        rule = timers.Rule(delay, cancel, 0.0)
+        summary = to_arrow_schema(StructType.fromDDL(timers._SUMMARY.format(kind="string")))
+        found = [row for batches in ranges for out in timers._summaries(iter(batches), rule, summary) for row in out.to_pylist()]
+        schema = pa.schema([("key", pa.string()), ("alert_time", pa.int64())])
+        got = [tuple(row.values()) for batches in ranges
+               for out in timers._alerts(iter(batches), rule, timers._starts(found, rule), max(r[2] for r in rows), schema) for row in out.to_pylist()]
+        assert sorted(got) == sorted(_replay(rows, delay, cancel)), (trial, delay)

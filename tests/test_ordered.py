@@ -60,7 +60,7 @@ def test_scans_over_scanned_rows_count_buckets_by_real_size(spark, monkeypatch):
     asked, kind = [], type(spark.range(1))
     quantiles = kind.approxQuantile
     monkeypatch.setattr(kind, "approxQuantile", lambda df, name, cuts, error: asked.append(len(cuts)) or quantiles(df, name, cuts, error))
-    spark.conf.set("spark.kestrel.order.bucketBytes", "20000")
+    spark.conf.set("spark.kestrel.order.bucketBytes", "6000")
     try:
         rows = spark.range(2000).selectExpr("id AS seq", "id % 7 AS k", "id * 10 + id % 3 AS timestamp")
         followed = previous_value(rows, ["k"], ["seq"], F.col("timestamp"), "before")
