@@ -48,6 +48,15 @@ def test_rise_stream_equals_batch(spark, small):
     assert diff_frames(got, keyed.rising_alert(spark, small).toPandas()) is None
 
 
+def test_rise_stream_resumes_after_stop(spark, small):
+    seqs = sorted(pq.read_table(os.path.join(small, "reading_lines.parquet"), columns=["seq"])["seq"].to_pylist())
+    paths = new_paths(spark, "rise-restart")
+    first = jobs.rising_alert_stream(spark, small, batches=2, paths=paths, until=seqs[len(seqs) * 2 // 3]).count()
+    final = jobs.rising_alert_stream(spark, small, batches=3, paths=paths).toPandas()
+    assert 0 < first < len(final)
+    assert diff_frames(final, keyed.rising_alert(spark, small).toPandas()) is None
+
+
 def test_sql_view_in_update_mode(spark, small):
     got = jobs.stream_table_sql_view(spark, small, batches=3).toPandas()
     assert diff_frames(got, rows.sensor_stats_by_sql(spark, small).toPandas()) is None
