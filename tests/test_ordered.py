@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kestrel.operators.ordered import Running, neighbours, previous_value, running_aggregates
+from kestrel.operators.ordered import Running, _materialize, default_bucket_count, neighbours, previous_value, running_aggregates
 from kestrel.operators.windows import session_windows
 
 
@@ -72,3 +72,12 @@ def test_scans_over_scanned_rows_count_buckets_by_real_size(spark, monkeypatch):
     cuts = {k: [0, *[i for i in range(1, len(t)) if t[i] - t[i - 1] > 69], len(t)] for k, t in times.items()}
     assert sizes == sorted(b - a for c in cuts.values() for a, b in zip(c, c[1:]))
     assert asked and max(asked) < 100
+
+
+def test_stored_rows_of_a_join_get_buckets_by_their_real_size(spark):
+    keyed, named = spark.range(2000).selectExpr("id", "id % 7 AS k"), spark.range(2000).selectExpr("id", "id AS v")
+    spark.conf.set("spark.kestrel.order.bucketBytes", "10000")
+    try:
+        assert default_bucket_count(_materialize(keyed.join(named, "id"))) < 50
+    finally:
+        spark.conf.unset("spark.kestrel.order.bucketBytes")
