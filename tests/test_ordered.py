@@ -81,3 +81,16 @@ def test_stored_rows_of_a_join_get_buckets_by_their_real_size(spark):
         assert default_bucket_count(_materialize(keyed.join(named, "id"))) < 50
     finally:
         spark.conf.unset("spark.kestrel.order.bucketBytes")
+
+
+def test_small_rows_of_unknown_size_run_as_a_plain_window(spark):
+    keyed, named = spark.range(2000).selectExpr("id", "id % 7 AS k"), spark.range(2000).selectExpr("id", "id AS v")
+    spark.conf.set("spark.kestrel.order.bucketBytes", "1000000")
+    try:
+        joined = keyed.join(named, "id").persist()  # not computed yet, so Spark guesses its size
+        assert default_bucket_count(joined) > 1
+        counted = running_aggregates(joined, ["k"], ["id"], [Running("n", "count", F.lit(1))])
+        assert "Join" not in counted._jdf.queryExecution().optimizedPlan().toString()
+        assert all(row.n == row.id // 7 + 1 for row in counted.collect())
+    finally:
+        spark.conf.unset("spark.kestrel.order.bucketBytes")
