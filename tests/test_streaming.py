@@ -148,6 +148,10 @@ def test_replay_grows_in_splits_not_in_split_size():
     assert replay_splits(200 << 40, 4, 4) == (2 * batches, tasks)
 
 
+def test_replay_tasks_stay_small_in_middling_tables():
+    assert replay_splits(560 << 20, 4, 4) == (4, 35)
+
+
 @pytest.mark.parametrize("job, table, order", [
     (jobs.replay_custom_source, "reading_lines", "seq"), (jobs.csv_table_append_stream, "reading_lines", "seq"),
     (jobs.topic_sensor_source, "sensor_topic", "timestamp"), (jobs.topic_readings_dedup_ingest, "sensor_topic", "timestamp")])
