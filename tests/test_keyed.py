@@ -127,3 +127,19 @@ def test_rise_alerts_are_the_same_however_readings_are_dealt(cancel):
         got = [tuple(row.values()) for batches in ranges
                for out in timers._alerts(iter(batches), rule, timers._starts(found, rule), max(r[2] for r in rows), schema) for row in out.to_pylist()]
         assert sorted(got) == sorted(_replay(rows, delay, cancel)), (trial, delay)
+
+
+def test_rise_alerts_sort_more_ranges_of_larger_input(spark, tmp_path):
+    path = str(tmp_path / "readings")
+    spark.range(4000).selectExpr("concat('s', id % 5) AS id", "id AS timestamp", "id AS seq", "double(id % 9) AS temperature").write.parquet(path)
+    stored, before = spark.read.parquet(path), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set("spark.kestrel.order.bucketBytes", str(1 << 30))
+    try:
+        whole = sorted(map(tuple, rise_timer_alerts(stored).collect()))
+        size = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        spark.conf.set("spark.kestrel.order.bucketBytes", str(size // before))
+        dealt = rise_timer_alerts(stored)
+        assert dealt.rdd.getNumPartitions() > 4 * before
+        assert sorted(map(tuple, dealt.collect())) == whole
+    finally:
+        spark.conf.unset("spark.kestrel.order.bucketBytes")
