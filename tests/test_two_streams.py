@@ -46,3 +46,17 @@ def test_commands_are_missed_before_the_input_ends_and_rows_are_forgotten(spark,
     readings = spark.read.parquet(os.path.join(base, "reading_lines.parquet")).count()
     last = max(spark.read.parquet(paths.side("waiting/full=*")).groupBy(F.input_file_name()).count().collect(), key=lambda r: r[1])
     assert last[1] < readings / 2
+
+
+def test_what_is_known_of_sensors_is_not_joined(spark):
+    """A join may send the state of every sensor through the driver, however many there are."""
+    sensors = spark.createDataFrame([("a", 20.0, "off"), ("b", 20.0, None), ("c", None, "back")], two_streams._SENSOR)
+    readings = spark.createDataFrame([("a", 5, 1, 35.0), ("b", 5, 2, 35.0), ("b", 7, 3, 35.0), ("c", 5, 4, 35.0)], two_streams._READING)
+    commands = spark.createDataFrame([("b", 6, 1, 30.0), ("d", 6, 2, 10.0)], two_streams._COMMAND)
+    rows = two_streams.judged(sensors, readings, commands, 10.0)
+    after = two_streams.sensors_after(sensors, rows, commands)
+    for result in (rows, after):
+        assert "Join" not in result._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.seq, r.setpoint, r.status) for r in rows.collect()) == [(1, 20.0, "off"), (2, 20.0, "off"), (3, 30.0, "back")]
+    assert sorted(map(tuple, after.collect())) == [("a", 20.0, "off"), ("b", 30.0, "back"), ("d", 10.0, None)]
+    assert sorted(r.seq for r in two_streams.status_changes(sensors, rows).collect()) == [2, 3]
