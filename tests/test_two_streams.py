@@ -60,3 +60,12 @@ def test_what_is_known_of_sensors_is_not_joined(spark):
     assert sorted((r.seq, r.setpoint, r.status) for r in rows.collect()) == [(1, 20.0, "off"), (2, 20.0, "off"), (3, 30.0, "back")]
     assert sorted(map(tuple, after.collect())) == [("a", 20.0, "off"), ("b", 30.0, "back"), ("d", 10.0, None)]
     assert sorted(r.seq for r in two_streams.status_changes(sensors, rows).collect()) == [2, 3]
+
+
+def test_pairs_of_readings_and_commands_are_not_sorted(spark):
+    readings = spark.createDataFrame([("a", 5, 9, 20.5), ("a", 5, 8, 21.0), ("a", 5, 7, 22.0), ("a", 4, 10, 25.0), ("a", 6, 1, 20.0), ("b", 5, 2, 20.0)],
+                                     two_streams._READING)
+    commands = spark.createDataFrame([("a", 4, 1, 20.0), ("a", 6, 2, 20.0), ("a", 7, 3, 20.0), ("b", 5, 4, 30.0)], two_streams._COMMAND)
+    looked = two_streams.first_reached(commands, readings, 100, 1.0)
+    assert "SortAggregate" not in looked._jdf.queryExecution().executedPlan().toString()
+    assert {r.cmd_id: r.first and tuple(r.first) for r in looked.collect()} == {1: (5, 8), 2: (6, 1), 3: None, 4: None}
