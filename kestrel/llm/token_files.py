@@ -80,10 +80,12 @@ class TokenFile:
         return unpack_ids(data, self.bits)[start - first * self.block:stop - first * self.block]
 
     def documents(self) -> Iterator[tuple[int, int, np.ndarray]]:
-        """(document id, start, ids) in stored order."""
-        start = 0
+        """(document id, start, ids) in stored order; many blocks are read at a time."""
+        start, first, held = 0, 0, np.zeros(0, "<u4")
         for doc_id, end in zip(self.doc_ids.tolist(), self.ends.tolist()):
-            yield doc_id, start, self.ids(start, end)
+            if end > first + len(held):
+                first, held = start, self.ids(start, min(max(end, start + 64 * self.block), self.n_ids))
+            yield doc_id, start, held[start - first:end - first]
             start = end
 
 

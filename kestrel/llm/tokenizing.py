@@ -6,6 +6,7 @@ import json
 import os
 import re
 import struct
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -55,11 +56,16 @@ def merge_ranks(definition: str) -> dict[bytes, int] | None:
              and not tokenizer["normalizer"] and not model.get("end_of_word_suffix") and ids == list(range(256, 256 + len(ids))))
     if not plain:
         return None
-    visible, hidden = set(ByteLevel.alphabet()), map(chr, range(256, 512))
-    byte = {chr(value) if chr(value) in visible else next(hidden): value for value in range(256)}
+    byte = _bytes_by_sign()
     return {bytes(map(byte.__getitem__, token)): rank for token, rank in model["vocab"].items() if rank < 256 + len(ids)}
 
 
+def _bytes_by_sign() -> dict[str, int]:
+    """The byte behind each character of a byte-level vocabulary."""
+    visible, hidden = set(ByteLevel.alphabet()), map(chr, range(256, 512))
+    return {chr(value) if chr(value) in visible else next(hidden): value for value in range(256)}
+
+
 class TextEncoder:
     """Encodes texts piece by piece; the ids are those of encoding each text whole, without special tokens.
 
@@ -131,8 +137,100 @@ def _bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+#: How tokenizers with word ends prepare a text: these steps, and nothing else.
+_WORD_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+#: Kinds of characters. Two neighbours are of one word if their kinds share a bit and they aren't both numbers.
+_LETTER, _SIGN, _SPACE, _NUMBER, _OTHERWISE, _UNSEEN = 1, 2, 7, 12, 16, 32
+
+
+class WordEndEncoder:
+    """Encodes by ranks where tokens know the ends of words: a space after each word stands for its end.
+
+    Characters are looked up in tables, which the tokenizer itself fills as they are first met. Texts that
+    need more than that to be normalised are left to `TextEncoder`.
+    """
+
+    def __init__(self, definition: str, ranks: dict[bytes, int]):
+        self.pieces = TextEncoder(definition)
+        self.tokenizer = self.pieces.tokenizer
+        # With no special token at all, the library would look for an empty one at each character; no line break is left here.
+        self.encoding = tiktoken.Encoding("word ends", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={"\n": len(ranks)})
+        self.kinds = np.full(0x110000, _UNSEEN, np.uint8)
+        self.lower = np.zeros(0x110000, np.uint32)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids as unsigned 32-bit integers."""
+        if not unicodedata.is_normalized("NFC", text):
+            return self.pieces.encode(text)
+        codes = np.frombuffer((text + "   ").encode("utf-32-le"), "<u4")
+        kinds = self.kinds[codes]
+        if kinds.max() == _UNSEEN:
+            self._meet(np.unique(codes[kinds == _UNSEEN]).tolist())
+            kinds = self.kinds[codes]
+        if kinds.max() == _OTHERWISE:
+            return self.pieces.encode(text)
+        lower, shared = self.lower[codes], kinds[:-1] & kinds[1:]
+        ends = (shared == 0) | (shared == _NUMBER)
+        if "'" in text:
+            _keep_contractions(lower, kinds, ends)
+        words = np.insert(lower, np.flatnonzero(ends) + 1, 32)
+        return self.encoding.encode_to_numpy(words.tobytes().decode("utf-32-le"), disallowed_special=())
+
+    def _meet(self, codes: list[int]) -> None:
+        for code in codes:
+            lower = self.tokenizer.normalizer.normalize_str(chr(code))
+            if len(lower) != 1 or unicodedata.category(chr(code)) == "Cn":  # unassigned: may combine with others
+                self.kinds[code] = _OTHERWISE
+                continue
+            words = len(self.tokenizer.pre_tokenizer.pre_tokenize_str(f"a{lower}a {lower}{lower}"))
+            self.kinds[code] = _SPACE if lower == " " else {2: _LETTER, 4: _SIGN, 5: _NUMBER}[words]
+            self.lower[code] = ord(lower)
+
+
+def _keep_contractions(lower: np.ndarray, kinds: np.ndarray, ends: np.ndarray) -> None:
+    """Make 's, 't, 'm, 'd, 're, 've and 'll words of their own, unless other signs stand before the apostrophe."""
+    marks = np.flatnonzero(lower[:-3] == ord("'"))
+    marks = marks[kinds[marks - 1] != _SIGN]
+    first, second = lower[marks + 1], lower[marks + 2]
+    short = np.isin(first, [*map(ord, "stmd")])
+    long = np.isin(first, [*map(ord, "rv")]) & (second == ord("e")) | (first == ord("l")) & (second == ord("l"))
+    ends[marks[short | long]] = False
+    ends[marks[short] + 1] = True
+    ends[marks[long] + 2] = True
+
+
+def word_end_ranks(definition: str) -> dict[bytes, int] | None:
+    """Ids by token bytes, a space standing for the end of a word.
+
+    None unless a tokenizer prepares texts as above and its ids are its merge ranks.
+    """
+    tokenizer = json.loads(definition)
+    model, normalizer, splitter = tokenizer["model"], tokenizer["normalizer"] or {}, tokenizer["pre_tokenizer"] or {}
+    plain = (model.get("end_of_word_suffix") == "</w>" and normalizer.get("normalizers") == _WORD_NORMALIZERS
+             and splitter.get("pretokenizers") == _WORD_SPLITTERS
+             and all(token["special"] for token in tokenizer["added_tokens"]))
+    if not plain:
+        return None
+    merges = [merge if isinstance(merge, str) else " ".join(merge) for merge in model["merges"]]
+    byte = _bytes_by_sign()
+    first = [*byte, *(sign + "</w>" for sign in byte)]
+    ids = [model["vocab"].get(merge.replace(" ", "")) for merge in merges]
+    if ids != list(range(512, 512 + len(ids))) or {model["vocab"].get(token) for token in first} != set(range(512)):
+        return None
+    tokens = [(token.removesuffix("</w>"), token.endswith("</w>"), rank) for token, rank in model["vocab"].items() if rank < 512 + len(ids)]
+    return {bytes(map(byte.__getitem__, signs)) + b" " * end: rank for signs, end, rank in tokens}
+
+
 @lru_cache(maxsize=2)
-def text_encoder(definition: str) -> TextEncoder | RankEncoder:
+def text_encoder(definition: str) -> TextEncoder | RankEncoder | WordEndEncoder:
     """The fastest encoder that gives the tokenizer's ids."""
-    ranks = merge_ranks(definition)
-    return RankEncoder(definition, ranks) if ranks else TextEncoder(definition)
+    if ranks := merge_ranks(definition):
+        return RankEncoder(definition, ranks)
+    ranks = word_end_ranks(definition)
+    return WordEndEncoder(definition, ranks) if ranks else TextEncoder(definition)

@@ -1,6 +1,7 @@
 import collections
 import os
 import random
+import unicodedata
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.token_files import TokenFile, pack_ids, read_token_files, unpack_ids, write_token_files
-from kestrel.llm.tokenizing import RankEncoder, TextEncoder, text_encoder
+from kestrel.llm.tokenizing import RankEncoder, TextEncoder, WordEndEncoder, text_encoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -48,6 +49,25 @@ def test_ranks_encode_like_the_tokenizer():
         assert encoder.encode(text).tolist() == whole(text), repr(text[:100])
 
 
+def test_word_ends_encode_like_the_tokenizer(monkeypatch):
+    with open(os.path.join(FOLDER, "word_bpe_49k.json")) as file:
+        encoder = text_encoder(file.read())
+    assert isinstance(encoder, WordEndEncoder)
+    whole = library("word_bpe_49k.json")
+    signs = ["'", "'", "'", *"stmdrevlLSTaéß1２½.,-’ \n\t", "  ", "ſ", "K", "漢", "ा", "😀", "\ufe0f"]
+    rng = random.Random(8)
+    mixed = ["".join(rng.choices(signs, k=rng.randint(1, 60))) for _ in range(3000)]
+    characters = [chr(code) for code in range(0x30000) if not 0xD800 <= code < 0xF900]
+    characters.sort(key=lambda c: unicodedata.category(c)[0] in "MC" or len(c.lower()) > 1 or not unicodedata.is_normalized("NFC", c))
+    every = [f"a{c}b 1{c}1 .{c}. {c} {c}{c}x '{c} {c}'s" for c in characters]
+    long_runs = [" " * 1_000_000 + "a", "x" * 100_000, " \n" * 100_000, "." * 100_000 + " b"]
+    for text in texts() + mixed + ["".join(every[i:i + 500]) for i in range(0, len(every), 500)] + long_runs:
+        assert encoder.encode(text).tolist() == whole(text), repr(text[:100])
+    monkeypatch.setattr(encoder.pieces, "encode", None)  # texts that are normalised already don't need it
+    for text in ["It's 2 o'clock, they'll say: \"ÄÖÜ\"…", "Привет, мир! 漢字 😀\ufe0f", "", " \n "]:
+        assert encoder.encode(text).tolist() == whole(text)
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_bit_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1000, dtype=np.uint64)
@@ -72,6 +92,18 @@ def test_token_files(spark, tmp_path):
     assert read_token_files(write_token_files(docs.limit(0), str(tmp_path / "none"), path, 2)).collect() == []
 
 
+def test_token_files_are_read_block_by_block_once(spark, tmp_path, monkeypatch):
+    docs = spark.range(3000).selectExpr("id doc_id", "repeat(concat('word ', id, ' '), 1 + id % 97) text").coalesce(1)
+    files = write_token_files(docs, str(tmp_path / "out"), os.path.join(FOLDER, "word_bpe_49k.json"), end_id=2)
+    file = TokenFile(files.orderBy(files.n_ids.desc()).first().file)
+    everything, read, ids = file.ids(0, file.n_ids), [], TokenFile.ids
+    monkeypatch.setattr(TokenFile, "ids", lambda self, start, stop: read.append(stop - start) or ids(self, start, stop))
+    parts = list(file.documents())
+    assert [start for _, start, _ in parts] == [0, *file.ends[:-1].tolist()]
+    assert (np.concatenate([part for _, _, part in parts]) == everything).all()
+    assert len(read) <= 1 + file.n_ids // (32 * file.block) and sum(read) < 1.2 * file.n_ids
+
+
 def test_packing(spark):
     rows = [(i, text) for i, text in enumerate(texts())] + [(None, None), (7, "same id")]
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
